@@ -28,10 +28,10 @@ from . import codecs
 GEOMETRY = T.StructType(
     [
         T.StructField("kind", T.StringType()),
-        T.StructField("xs", T.ArrayType(T.DoubleType(), False)),
-        T.StructField("ys", T.ArrayType(T.DoubleType(), False)),
-        T.StructField("ring_ends", T.ArrayType(T.IntegerType(), False)),
-        T.StructField("part_ends", T.ArrayType(T.IntegerType(), False)),
+        T.StructField("xs", T.ArrayType(T.DoubleType())),
+        T.StructField("ys", T.ArrayType(T.DoubleType())),
+        T.StructField("ring_ends", T.ArrayType(T.IntegerType())),
+        T.StructField("part_ends", T.ArrayType(T.IntegerType())),
         T.StructField("xmin", T.DoubleType()),
         T.StructField("ymin", T.DoubleType()),
         T.StructField("xmax", T.DoubleType()),
@@ -44,10 +44,10 @@ DECODED = T.StructType([T.StructField("geom", GEOMETRY), T.StructField("error",
 _ARROW_GEOMETRY = pa.struct(
     [
         ("kind", pa.string()),
-        ("xs", pa.list_(pa.field("element", pa.float64(), nullable=False))),
-        ("ys", pa.list_(pa.field("element", pa.float64(), nullable=False))),
-        ("ring_ends", pa.list_(pa.field("element", pa.int32(), nullable=False))),
-        ("part_ends", pa.list_(pa.field("element", pa.int32(), nullable=False))),
+        ("xs", pa.list_(pa.float64())),
+        ("ys", pa.list_(pa.float64())),
+        ("ring_ends", pa.list_(pa.int32())),
+        ("part_ends", pa.list_(pa.int32())),
         ("xmin", pa.float64()),
         ("ymin", pa.float64()),
         ("xmax", pa.float64()),

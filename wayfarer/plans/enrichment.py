@@ -239,6 +239,15 @@ def _local_mapper(index_bc, out_schema_fields):
     return run
 
 
+def broadcast_poi_index(spark: SparkSession, pois: DataFrame, cell: float, max_pois: int):
+    """Broadcast cell-sorted POI index, or None when a count shows more than ``max_pois``."""
+    poi_cols = prefixed_pois(pois).select("osm_id", "osm_x_long_wgs84", "osm_y_lat_wgs84", *osm.POI_ATTRIBUTES)
+    poi_cols = poi_cols.filter(F.col("osm_x_long_wgs84").isNotNull() & F.col("osm_y_lat_wgs84").isNotNull())
+    if poi_cols.count() > max_pois:
+        return None
+    return spark.sparkContext.broadcast(_poi_index(poi_cols.toPandas(), cell))
+
+
 def enrich_trajectories_local(
     spark: SparkSession,
     trajectories: DataFrame,
@@ -252,12 +261,9 @@ def enrich_trajectories_local(
     ``matched_pois`` is ordered by POI id. The POI table is collected only after
     a count shows at most ``max_pois`` rows; above that the merged plan runs.
     """
-    poi_cols = prefixed_pois(pois).select("osm_id", "osm_x_long_wgs84", "osm_y_lat_wgs84", *osm.POI_ATTRIBUTES)
-    poi_cols = poi_cols.filter(F.col("osm_x_long_wgs84").isNotNull() & F.col("osm_y_lat_wgs84").isNotNull())
-    if poi_cols.count() > max_pois:
+    bc = broadcast_poi_index(spark, pois, cell, max_pois)
+    if bc is None:
         return enrich_trajectories_merged(trajectories, pois, cell)
-    index = _poi_index(poi_cols.toPandas(), cell)
-    bc = spark.sparkContext.broadcast(index)
     event_type = T.StructType(
         [f for f in trajectories.schema["events"].dataType.elementType.fields]
         + [T.StructField("matched_pois", T.ArrayType(_match_type()))]

@@ -35,3 +35,30 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     for k, v in DEFAULTS.items():
         spark.conf.set(k, v)
     return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers.
+
+    The package folder is zipped into ``spark.checkpoint.dir`` (a location
+    every node can read) and added with ``addPyFile``; done once per session.
+    """
+    import os
+    import shutil
+    import tempfile
+    import uuid
+
+    sc = spark.sparkContext
+    if getattr(sc, "_wayfarer_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    tmp = tempfile.mkdtemp(prefix="wayfarer-pkg-")
+    archive = shutil.make_archive(os.path.join(tmp, "wayfarer"), "zip", os.path.dirname(pkg_dir), "wayfarer")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    target = archive
+    if base and base.startswith("/"):
+        dest = os.path.join(base, "wayfarer-pkg", uuid.uuid4().hex)
+        os.makedirs(dest, exist_ok=True)
+        target = shutil.copy(archive, os.path.join(dest, "wayfarer.zip"))
+    sc.addPyFile(target)
+    sc._wayfarer_shipped = True
