@@ -82,11 +82,16 @@ def test_merged_equals_local_on_normalised_input(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_local_plan_has_no_exchange(spark, sf001):
-    trajectories = read_table(spark, sf001, "trajectories")
+def test_local_plan_adds_no_exchange(spark, sf001):
+    # input already spread over the cores, as a large scan would be
+    trajectories = read_table(spark, sf001, "trajectories").repartition(spark.sparkContext.defaultParallelism)
     pois = osm.pois_of_latest(spark, table_path(sf001, "node_snapshot"))
     local = enrichment.enrich_trajectories_local(spark, trajectories, pois)
-    assert "Exchange" not in local._jdf.queryExecution().executedPlan().toString()
+
+    def exchanges(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+    assert exchanges(local) == exchanges(trajectories)
 
 
 def test_unmatched_and_empty_days_are_kept(spark):

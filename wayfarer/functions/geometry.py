@@ -129,6 +129,17 @@ def _decode_polygon_text_udf(values: pa.Array) -> pa.Array:
     return _decode_batch(values, codecs.decode_polygon_text)
 
 
+# Decoders are marked non-deterministic only to pin them in place: Catalyst
+# would otherwise copy a decoder below a repartition to evaluate a pushed-down
+# filter, parsing every value twice.
+_decode_wkt_udf = _decode_wkt_udf.asNondeterministic()
+_decode_wkb_udf = _decode_wkb_udf.asNondeterministic()
+_decode_geojson_udf = _decode_geojson_udf.asNondeterministic()
+_decode_point_text_udf = _decode_point_text_udf.asNondeterministic()
+_decode_line_text_udf = _decode_line_text_udf.asNondeterministic()
+_decode_polygon_text_udf = _decode_polygon_text_udf.asNondeterministic()
+
+
 def decode_wkt(col) -> Column:
     """struct<geom, error> from WKT text; null input gives a null struct."""
     return _decode_wkt_udf(F.col(col) if isinstance(col, str) else col)

@@ -31,6 +31,7 @@ from ..functions import geometry as geo
 from ..functions import topology
 from ..functions.geodesy import geodesic_distance, vincenty_inverse
 from ..operators import spatial_join as sj
+from ..operators.partitioning import spread
 from ..operators import trajectories as traj
 from ..sources import sinks
 from . import osm
@@ -53,7 +54,7 @@ def area_pairs(events: DataFrame, pois: DataFrame, cell: float = sj.DEFAULT_CELL
     ``events`` needs an ``area`` WKT column; ``pois`` the POI shape. Output:
     event columns, prefixed POI columns and the parsed area ``_geom``.
     """
-    parsed = events.withColumn("_geom", geo.wkt_geometry("area"))
+    parsed = spread(events).withColumn("_geom", geo.wkt_geometry("area"))
     return sj.join_points(
         parsed, "_geom", prefixed_pois(pois), "osm_x_long_wgs84", "osm_y_lat_wgs84", "covers", cell, broadcast
     )
@@ -274,4 +275,4 @@ def enrich_trajectories_local(
     from pyspark.sql.pandas.types import to_arrow_schema
 
     arrow_schema = to_arrow_schema(out_schema)
-    return trajectories.mapInArrow(_local_mapper(bc, arrow_schema), out_schema)
+    return spread(trajectories).mapInArrow(_local_mapper(bc, arrow_schema), out_schema)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import geometry as geo
 from ..functions.geodesy import geodesic_distance
 from ..operators import spatial_join as sj
+from ..operators.partitioning import spread
 from ..operators import trajectories as traj
 from . import enrichment, osm
 
@@ -30,7 +31,7 @@ def event_poi_candidates(events: DataFrame, pois: DataFrame, cell: float = sj.DE
     ``_hit``, true for a real match. Events exploded to several cells keep one
     row per cell, so aggregate with the row id, not with counts of rows.
     """
-    parsed = events.withColumn("_geom", geo.wkt_geometry("area"))
+    parsed = spread(events).withColumn("_geom", geo.wkt_geometry("area"))
     g = F.col("_geom")
     left = parsed.withColumn("_cell", F.explode_outer(F.when(F.size(g["xs"]) > 0, sj.box_cells(g, cell))))
     right = enrichment.prefixed_pois(pois).filter(

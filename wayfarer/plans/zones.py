@@ -116,6 +116,9 @@ def _decode_zone_udf(wkt: pa.Array, wkb: pa.Array, geojson: pa.Array, text: pa.A
     return pa.array(out, type=geo._ARROW_DECODED)
 
 
+_decode_zone_udf = _decode_zone_udf.asNondeterministic()
+
+
 def load_zones(zones: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every zone's geometry from its first present encoding, and the rejects.
 
