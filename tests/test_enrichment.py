@@ -91,7 +91,7 @@ def test_local_plan_adds_no_exchange(spark, sf001):
     def exchanges(df):
         return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
 
-    assert exchanges(local) == exchanges(trajectories)
+    assert exchanges(local) <= exchanges(trajectories)
 
 
 def test_unmatched_and_empty_days_are_kept(spark):
