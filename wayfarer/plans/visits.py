@@ -16,7 +16,7 @@ from ..functions.geodesy import geodesic_distance
 from ..operators import spatial_join as sj
 from ..operators.partitioning import spread
 from ..operators import trajectories as traj
-from . import enrichment, osm
+from . import enrichment
 
 
 def with_row_id(df: DataFrame, name: str = "_rid") -> DataFrame:
@@ -160,14 +160,3 @@ def approx_daily_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"), F.approx_count_distinct("ide", rsd).alias("users_est")
     )
 
-
-__all__ = [
-    "nearest_poi_per_event",
-    "user_day_poi_summary",
-    "poi_visits_daily",
-    "top_pois_by_visitors",
-    "approx_poi_visitors",
-    "approx_distance_quantiles",
-    "approx_daily_users",
-    "osm",
-]
