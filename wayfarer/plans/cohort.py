@@ -141,3 +141,40 @@ def age_group_bounds(stays: DataFrame) -> DataFrame:
             "n_stays",
         )
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the simpler reports return, over
+# tables registered under their own names; the tests compare the jobs with it.
+ENTITY_PROFILE_SQL = """
+SELECT patient_no, count(*) AS n_stays, avg(sex_id) AS mean_sex_id, avg(region_q_id) AS mean_region_q_id
+FROM stays
+WHERE exit_date BETWEEN DATE '2014-01-01' AND DATE '2016-12-31'
+GROUP BY patient_no
+"""
+
+AGE_GROUP_BOUNDS_SQL = """
+SELECT ag_id,
+       CAST(CASE WHEN ag_id BETWEEN 0 AND 17 THEN 5 * ag_id WHEN ag_id = 18 THEN 90 END AS INTEGER) AS min_age,
+       CAST(CASE WHEN ag_id BETWEEN 0 AND 17 THEN 5 * ag_id + 4 WHEN ag_id = 18 THEN 110 END AS INTEGER) AS max_age,
+       count(*) AS n_stays
+FROM stays WHERE ag_id IS NOT NULL GROUP BY ag_id
+"""
+
+LOOKUP_CODE_BLOCK_SQL = """
+SELECT block_id, description, UNNEST(diagnosis_ids) AS diagnosis_id
+FROM diagnosis_blocks WHERE contains(description, 'Diabetes')
+"""
+
+COHORT_COUNTS_SQL = """
+WITH codes AS (SELECT DISTINCT UNNEST(diagnosis_ids) AS code FROM diagnosis_blocks WHERE block_id = 32),
+s AS (
+  SELECT region_q_id, sex_id,
+         CAST(least(6, ceil((5 * ag_id + (DATE '2015-01-01' - exit_date) / 365.25) / 15)) AS INTEGER) AS band
+  FROM stays
+  WHERE exit_date BETWEEN DATE '2014-01-01' AND DATE '2016-12-31'
+    AND region_q_id IS NOT NULL AND sex_id IS NOT NULL AND ag_id IS NOT NULL
+    AND pri_diag_id IN (SELECT code FROM codes)
+)
+SELECT region_q_id, band, sex_id, count(*) AS n_stays, region_q_id NOT IN (-1, 0) AS in_report
+FROM s GROUP BY region_q_id, band, sex_id
+"""
