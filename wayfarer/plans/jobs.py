@@ -186,9 +186,7 @@ def upsert_poi_table_job(spark: SparkSession, base: str) -> DataFrame:
 
 def mapper_activity_job(spark: SparkSession, base: str) -> DataFrame:
     return osm.mapper_activity(
-        read_table(spark, base, "osm_node").distinct(),
-        read_table(spark, base, "osm_way").distinct(),
-        read_table(spark, base, "osm_relation").distinct(),
+        read_table(spark, base, "osm_node"), read_table(spark, base, "osm_way"), read_table(spark, base, "osm_relation")
     )
 
 

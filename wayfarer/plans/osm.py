@@ -208,26 +208,35 @@ def snapshot_changes(snap: DataFrame, old_dt, new_dt) -> DataFrame:
 
 
 def mapper_activity(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> DataFrame:
-    """Per mapper account: distinct elements last edited per dump and the edit period."""
+    """Per mapper account: distinct elements last edited per dump and the edit period.
+
+    Identical copies change none of the results (counts are of distinct ids,
+    the rest are extremes), so the dumps are not de-duplicated as a whole:
+    element counts come from distinct (uid, kind, id) keys, the edit period and
+    latest name from one aggregate that combines map-side, which keeps the
+    bulk-import account with a tenth of all rows from landing in one task
+    unreduced. The anonymous (null uid) row joins null-safely.
+    """
     def shape(df, kind):
-        return df.select(
-            "uid",
-            "id",
-            "timestamp",
-            "user_sid",
-            F.lit(kind).alias("kind"),
-        )
+        return df.select("uid", "id", "timestamp", "user_sid", F.lit(kind).alias("kind"))
 
     allrows = shape(nodes, "node").unionByName(shape(ways, "way")).unionByName(shape(relations, "relation"))
-    latest_name = F.max_by(F.col("user_sid"), F.struct(F.col("timestamp"), F.col("user_sid")))
-    agg = allrows.groupBy("uid").agg(
-        F.count_distinct(F.when(F.col("kind") == "node", F.col("id"))).alias("n_nodes"),
-        F.count_distinct(F.when(F.col("kind") == "way", F.col("id"))).alias("n_ways"),
-        F.count_distinct(F.when(F.col("kind") == "relation", F.col("id"))).alias("n_relations"),
-        F.min("timestamp").alias("_first"),
-        F.max("timestamp").alias("_last"),
-        latest_name.alias("_name"),
+    counts = (
+        allrows.select("uid", "kind", "id")
+        .distinct()
+        .groupBy("uid")
+        .agg(
+            *[F.count(F.when(F.col("kind") == k, 1)).alias(f"n_{k}s") for k in ("node", "way")],
+            F.count(F.when(F.col("kind") == "relation", 1)).alias("n_relations"),
+        )
+    )
+    # latest known name: rows without a name do not take part
+    named = F.when(F.col("user_sid").isNotNull(), F.struct(F.col("timestamp"), F.col("user_sid")))
+    latest_name = F.max_by(F.col("user_sid"), named)
+    period = allrows.groupBy("uid").agg(
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), latest_name.alias("_name")
     )
+    agg = period.join(counts.withColumnRenamed("uid", "_uid"), period["uid"].eqNullSafe(F.col("_uid")))
     return agg.select(
         "uid",
         F.when(F.col("uid").isNotNull(), F.col("_name").cast("string")).alias("user_name"),
