@@ -111,31 +111,40 @@ def enrich_trajectories_merged(trajectories: DataFrame, pois: DataFrame, cell: f
     """Method (2): un-nest, join, add distances, re-nest by user-day.
 
     Repeated user-days are merged and events sorted first, so an event is
-    identified by (ide, periods, position). Every event keeps its place and gets
-    ``matched_pois`` ordered by POI id, ``[]`` when none; user-days without
-    events keep their row.
+    identified by (ide, periods, position). The plan is one branch: events are
+    left-joined to their candidate POIs (unmatched events and empty days
+    survive), then gathered per event and per day by two aggregates that share
+    a single (ide, periods) shuffle. Every event keeps its place and gets
+    ``matched_pois`` ordered by POI id, ``[]`` when none.
     """
+    from . import visits
+
     norm = traj.normalise(trajectories)
-    flat = norm.select("ide", "periods", F.posexplode("events").alias("pos", "_e")).select(
-        "ide", "periods", "pos", "_e.*"
+    flat = norm.select("ide", "periods", F.posexplode_outer("events").alias("pos", "_e")).select(
+        "ide", "periods", "pos", *[F.col("_e")[f].alias(f) for f in traj.EVENT_FIELDS]
+    )
+    cand = visits.event_poi_candidates(flat, pois, cell)
+    cand = cand.withColumn(
+        "distance_to_poi",
+        F.when(F.col("_hit"), geodesic_distance("x_long", "y_lat", "osm_x_long_wgs84", "osm_y_lat_wgs84")),
     )
-    pairs = event_matches(flat, pois, ["ide", "periods", "pos"], cell, broadcast)
+    event = F.struct(*[F.col(f) for f in traj.EVENT_FIELDS])
     per_event = (
-        pairs.repartition("ide", "periods")
+        cand.repartition("ide", "periods")
         .groupBy("ide", "periods", "pos")
-        .agg(F.array_sort(F.collect_list(_match_struct())).alias("m"))
+        .agg(
+            F.first(event).alias("e"),
+            F.array_sort(F.collect_list(F.when(F.col("_hit"), _match_struct()))).alias("m"),
+        )
+    )
+    per_day = per_event.groupBy("ide", "periods").agg(
+        F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "e", "m")))).alias("_evs")
     )
-    per_day = per_event.groupBy("ide", "periods").agg(F.map_from_entries(F.collect_list(F.struct("pos", "m"))).alias("mm"))
-    joined = norm.join(per_day, ["ide", "periods"], "left")
-    empty = F.array().cast(T.ArrayType(_match_type()))
     events = F.transform(
-        F.col("events"),
-        lambda e, i: F.struct(
-            *[e[f].alias(f) for f in traj.EVENT_FIELDS],
-            F.coalesce(F.col("mm")[i], empty).alias("matched_pois"),
-        ),
+        F.col("_evs"),
+        lambda x: F.struct(*[x["e"][f].alias(f) for f in traj.EVENT_FIELDS], x["m"].alias("matched_pois")),
     )
-    return joined.select("ide", "periods", events.alias("events"))
+    return per_day.select("ide", "periods", events.alias("events"))
 
 
 def _match_type() -> T.StructType:
