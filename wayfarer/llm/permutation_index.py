@@ -20,10 +20,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 PIVOTS = 128
-POSTED_PIVOTS = 48  # a vector is posted in the files of so many nearest pivots
+POSTED_PIVOTS = 32  # a vector is posted in the files of so many nearest pivots
 COMPARED_SHARE = 0.3  # of a block's distinct vectors, the share that is compared exactly
 PIVOT_SAMPLE = 2048  # rows that pivots are chosen from
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 8192
 BLOCK_QUERIES = 1024
 
 
@@ -48,8 +48,8 @@ def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS, sample: int = PIVOT_
 def pivot_places(vectors: np.ndarray, pivots: np.ndarray, posted: int) -> np.ndarray:
     """Each pivot's place in a vector's order of nearest pivots; ``posted`` for those beyond that place."""
     order = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :posted]
-    places = np.full((len(vectors), len(pivots)), posted, np.int32)
-    np.put_along_axis(places, order, np.arange(order.shape[1], dtype=np.int32)[None, :], axis=1)
+    places = np.full((len(vectors), len(pivots)), posted, np.int16)
+    np.put_along_axis(places, order, np.arange(order.shape[1], dtype=np.int16)[None, :], axis=1)
     return places
 
 
@@ -59,13 +59,13 @@ def footrule_closeness(query_places: np.ndarray, row_places: np.ndarray, posted:
     Only pivots that both are posted under add to it, each by how far its later
     place lies before the end of the orders.
     """
-    close = np.zeros((len(query_places), len(row_places)), np.int32)
+    close = np.zeros((len(query_places), len(row_places)), np.int16)
     for pivot in range(query_places.shape[1]):
         queries = np.flatnonzero(query_places[:, pivot] < posted)
         rows = np.flatnonzero(row_places[:, pivot] < posted)  # the pivot's inverted file
         if len(queries) and len(rows):
             later = np.maximum(query_places[queries, pivot][:, None], row_places[rows, pivot][None, :])
-            close[np.ix_(queries, rows)] += posted - later
+            close[np.ix_(queries, rows)] += np.int16(posted) - later
     return close
 
 
@@ -81,7 +81,7 @@ def search_block(query_ids, queries, row_ids, rows, pivots, k: int, posted: int,
     compared = min(len(distinct), max(20 * k, int(np.ceil(share * len(distinct)))))
     for i, query_id in enumerate(query_ids):
         chosen = np.argpartition(-close[i], compared - 1)[:compared]
-        scores = (distinct[chosen] * queries[i]).sum(axis=1)
+        scores = distinct[chosen] @ queries[i]
         if len(chosen) > k:
             # more than k if the last places are tied
             near = scores >= np.partition(scores, -k)[-k]
