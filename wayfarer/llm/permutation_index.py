@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 PIVOTS = 128
 POSTED_PIVOTS = 32  # a vector is posted in the files of so many nearest pivots
-COMPARED_SHARE = 0.3  # of a block's distinct vectors, the share that is compared exactly
+COMPARED_SHARE = 0.35  # of a block's distinct vectors, the share that is compared exactly
 PIVOT_SAMPLE = 2048  # rows that pivots are chosen from
 BLOCK_ROWS = 8192
 BLOCK_QUERIES = 1024
