@@ -203,7 +203,8 @@ def with_token_ids(docs: DataFrame, tokenizer_json: str, text_col: str = "text",
     def encode(texts: pd.Series) -> pd.Series:
         return pd.Series(list(_vocabulary(shared.value).encode_batch(texts.fillna("").tolist())), dtype=object)
 
-    return docs.withColumn(ids_col, encode(F.col(text_col).cast("string")))
+    # as if it weren't deterministic, so that the plan encodes once however often the ids are used
+    return docs.withColumn(ids_col, encode.asNondeterministic()(F.col(text_col).cast("string")))
 
 
 def with_decoded_text(docs: DataFrame, tokenizer_json: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -215,4 +216,4 @@ def with_decoded_text(docs: DataFrame, tokenizer_json: str, ids_col: str = "ids"
         bpe = _vocabulary(shared.value)
         return pd.Series([bpe.decode(x or b"") for x in ids], dtype=object)
 
-    return docs.withColumn(text_col, decode(F.col(ids_col)))
+    return docs.withColumn(text_col, decode.asNondeterministic()(F.col(ids_col)))
