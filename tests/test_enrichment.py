@@ -119,3 +119,12 @@ def test_unmatched_and_empty_days_are_kept(spark):
     summary = {r["ide"]: r for r in visits.user_day_poi_summary(t, pois).collect()}
     assert (summary[1]["n_events"], summary[1]["n_matched"], summary[1]["nearest_m"]) == (0, 0, None)
     assert (summary[2]["n_events"], summary[2]["n_matched"]) == (2, 1)
+
+
+def test_local_enrichment_is_the_same_beyond_the_broadcast_bound(spark, sf001):
+    trajectories = read_table(spark, sf001, "trajectories")
+    pois = osm.pois_of_latest(spark, table_path(sf001, "node_snapshot"))
+    rows = lambda df: Counter(map(repr, df.collect()))
+    assert rows(enrichment.enrich_trajectories_local(spark, trajectories, pois)) == rows(
+        enrichment.enrich_trajectories_local(spark, trajectories, pois, max_pois=1)
+    )

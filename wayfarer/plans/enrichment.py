@@ -117,11 +117,15 @@ def enrich_trajectories_merged(trajectories: DataFrame, pois: DataFrame, cell: f
     a single (ide, periods) shuffle. Every event keeps its place and gets
     ``matched_pois`` ordered by POI id, ``[]`` when none.
     """
+    return _enrich_nested(traj.normalise(trajectories), pois, cell, ["ide", "periods"])
+
+
+def _enrich_nested(nested: DataFrame, pois: DataFrame, cell: float, key: list[str]) -> DataFrame:
+    """Un-nests rows identified by ``key``, joins their events to the POIs and nests them again in place."""
     from . import visits
 
-    norm = traj.normalise(trajectories)
-    flat = norm.select("ide", "periods", F.posexplode_outer("events").alias("pos", "_e")).select(
-        "ide", "periods", "pos", *[F.col("_e")[f].alias(f) for f in traj.EVENT_FIELDS]
+    flat = nested.select(*key, F.posexplode_outer("events").alias("pos", "_e")).select(
+        *key, "pos", *[F.col("_e")[f].alias(f) for f in traj.EVENT_FIELDS]
     )
     cand = visits.event_poi_candidates(flat, pois, cell)
     cand = cand.withColumn(
@@ -130,21 +134,21 @@ def enrich_trajectories_merged(trajectories: DataFrame, pois: DataFrame, cell: f
     )
     event = F.struct(*[F.col(f) for f in traj.EVENT_FIELDS])
     per_event = (
-        cand.repartition("ide", "periods")
-        .groupBy("ide", "periods", "pos")
+        cand.repartition(*key)
+        .groupBy(*key, "pos")
         .agg(
             F.first(event).alias("e"),
             F.array_sort(F.collect_list(F.when(F.col("_hit"), _match_struct()))).alias("m"),
         )
     )
-    per_day = per_event.groupBy("ide", "periods").agg(
+    per_day = per_event.groupBy(*key).agg(
         F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "e", "m")))).alias("_evs")
     )
     events = F.transform(
         F.col("_evs"),
         lambda x: F.struct(*[x["e"][f].alias(f) for f in traj.EVENT_FIELDS], x["m"].alias("matched_pois")),
     )
-    return per_day.select("ide", "periods", events.alias("events"))
+    return per_day.select(*key, events.alias("events"))
 
 
 def _match_type() -> T.StructType:
@@ -269,11 +273,16 @@ def enrich_trajectories_local(
 
     Rows and event order are kept as given (repeated user-days are not merged);
     ``matched_pois`` is ordered by POI id. The POI table is collected only after
-    a count shows at most ``max_pois`` rows; above that the merged plan runs.
+    a count shows at most ``max_pois`` rows. More POIs are joined by cell, each
+    row under an id of its own, which gives the same rows and event order.
     """
     bc = broadcast_poi_index(spark, pois, cell, max_pois)
     if bc is None:
-        return enrich_trajectories_merged(trajectories, pois, cell)
+        others = [c for c in trajectories.columns if c != "events"]
+        rows = trajectories.withColumns({"_row": F.monotonically_increasing_id(), "_no_list": F.col("events").isNull()})
+        found = _enrich_nested(rows, pois, cell, ["_row", "_no_list", *others])
+        events = F.when(~F.col("_no_list"), F.col("events")).alias("events")
+        return found.select(*[events if c == "events" else c for c in trajectories.columns])
     event_type = T.StructType(
         [f for f in trajectories.schema["events"].dataType.elementType.fields]
         + [T.StructField("matched_pois", T.ArrayType(_match_type()))]
