@@ -82,9 +82,9 @@ def search_block(query_ids, queries, row_ids, rows, pivots, k: int, posted: int,
     for i, query_id in enumerate(query_ids):
         chosen = np.argpartition(-close[i], compared - 1)[:compared]
         scores = distinct[chosen] @ queries[i]
-        if len(chosen) > k:
-            # more than k if the last places are tied
-            near = scores >= np.partition(scores, -k)[-k]
+        if len(chosen) > k + 1:
+            # one more than k for the query itself, and more if the last places are tied
+            near = scores >= np.partition(scores, -k - 1)[-k - 1]
             chosen, scores = chosen[near], scores[near]
         ids = [by_vector[starts[v] : starts[v + 1]][: k + 1] for v in chosen]
         scores = np.repeat(scores, list(map(len, ids)))

@@ -132,6 +132,9 @@ def salvage(data: bytes) -> Iterator[dict]:
         reason, end = "no record begins here", at
         if data.startswith(GZIP, at):
             end, content, sound = _member(data, at)
+            if sound and not content and gap is None:
+                at = end
+                continue
             inner = list(salvage(content)) if content.startswith(b"WARC/") else []
             entries = [e | {"position": at, "length": end - at} for e in inner if sound or "gap" not in e]
             reason = "damaged gzip member"
