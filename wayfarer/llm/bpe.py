@@ -20,12 +20,15 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # how byte-level BPE vocabularies of this kind split text
-CACHED_WORDS = 300_000  # per Python worker, about 50 MB
+CACHED_WORDS = 200_000  # per Python worker, about 40 MB
+ENCODED_ROWS = 500
 
 _POSITION_BITS = 32
 _NO_PAIR = np.int64((1 << 62) - 1)
@@ -195,16 +198,35 @@ def _vocabulary(tokenizer_json: str) -> ByteBpe:
     return ByteBpe(tokenizer_json)
 
 
-def with_token_ids(docs: DataFrame, tokenizer_json: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with the packed token ids of every whole text in ``ids_col``; null counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+def with_token_ids(docs: DataFrame, tokenizer_json: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None) -> DataFrame:
+    """``docs`` with the packed token ids of every whole text in ``ids_col``; null counts as empty.
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_vocabulary(shared.value).encode_batch(texts.fillna("").tolist())), dtype=object)
+    ``decoded_col`` names a further column for the text that the ids decode to.
+    Columns of these names are replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    added = [(ids_col, "binary"), *([(decoded_col, "string")] if decoded_col else [])]
+    if text_col in (ids_col, decoded_col):
+        raise ValueError("the new columns need names other than the text's")
+    kept = docs.drop(*[name for name, _ in added])
+    schema = T.StructType(list(kept.schema.fields))
+    for name, kind in added:
+        schema = schema.add(name, kind)
+    names, text_at = schema.names, kept.columns.index(text_col)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _vocabulary(shared.value)
+        for batch in batches:
+            # a few rows at a time, for ids take more room than their texts
+            for at in range(0, batch.num_rows, ENCODED_ROWS):
+                part = batch.slice(at, ENCODED_ROWS)
+                ids = list(bpe.encode_batch([text or "" for text in part.column(text_at).to_pylist()]))
+                new = [pa.array(ids, pa.binary())]
+                if decoded_col:
+                    new.append(pa.array([bpe.decode(x) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], names=names)
 
-    # as if it weren't deterministic, so that the plan encodes once however often the ids are used
-    return docs.withColumn(ids_col, encode.asNondeterministic()(F.col(text_col).cast("string")))
+    return kept.mapInArrow(encode, schema)
 
 
 def with_decoded_text(docs: DataFrame, tokenizer_json: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -216,4 +238,4 @@ def with_decoded_text(docs: DataFrame, tokenizer_json: str, ids_col: str = "ids"
         bpe = _vocabulary(shared.value)
         return pd.Series([bpe.decode(x or b"") for x in ids], dtype=object)
 
-    return docs.withColumn(text_col, decode.asNondeterministic()(F.col(ids_col)))
+    return docs.withColumn(text_col, decode(F.col(ids_col)))

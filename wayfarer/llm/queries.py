@@ -68,9 +68,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
-    tokenizer = tokenizer_json()
-    encoded = bpe.with_token_ids(table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
-    decoded = bpe.with_decoded_text(encoded.select("doc_id", "ids"), tokenizer)
+    decoded = bpe.with_token_ids(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_json(), decoded_col="decoded")
     return decoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
