@@ -79,3 +79,19 @@ def test_coordinate_text():
     with pytest.raises(codecs.GeometryError) as err:
         codecs.decode_polygon_text("0,0,1,0,1,1,0,1")
     assert err.value.reason == "open_ring"
+
+
+@pytest.mark.parametrize("wkt", ["POLYGON ((0 0 1 0, 1 0, 1 1, 0 0))", "POINT (1.5.3)", "POINT (1 2 3)", "LINESTRING (0 0, 1-2)"])
+def test_wkt_positions_have_exactly_two_numbers(wkt):
+    with pytest.raises(codecs.GeometryError):
+        codecs.decode_wkt(wkt)
+
+
+def test_only_the_four_kinds_are_decoded():
+    point = struct.pack("<BIdd", 1, 1, 3.0, 4.0)
+    assert codecs.decode_wkb(point) == ("Point", [[[(3.0, 4.0)]]])
+    with pytest.raises(codecs.GeometryError):
+        codecs.decode_wkb(struct.pack("<BII", 1, 4, 1) + point)
+    for kind, at in (("MultiPoint", "[[3, 4]]"), ("MultiLineString", "[[[3, 4], [5, 6]]]"), ("Point", "[3, 4, 5]")):
+        with pytest.raises(codecs.GeometryError):
+            codecs.decode_geojson('{"type": "%s", "coordinates": %s}' % (kind, at))

@@ -40,7 +40,7 @@ class GeometryError(ValueError):
 
 
 _NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
-_TOKEN = re.compile(rf"\s*(?:([A-Za-z]+)|(\()|(\))|(,)|({_NUMBER}))")
+_TOKEN = re.compile(rf"\s*(?:([A-Za-z]+)|(\()|(\))|(,)|({_NUMBER})(?![\d.+-]))")
 _NUMBER_ONLY = re.compile(rf"^\s*{_NUMBER}\s*$")
 
 
@@ -95,9 +95,8 @@ class _WktReader:
     def coord(self):
         x = self.take("N")
         y = self.take("N")
-        # optional Z / M ordinates are read and dropped
-        while self.peek()[0] == "N":
-            self.i += 1
+        if self.peek()[0] == "N":
+            raise GeometryError("malformed", "a position has two numbers")
         return (x, y)
 
     def path(self):
@@ -258,20 +257,17 @@ def _wkb_geometry(buf: bytes, pos: int):
             _check_ring(ring)
             rings.append(ring)
         return "Polygon", ([rings] if rings else []), pos
-    if gtype in (4, 5, 6):
-        want = {4: 1, 5: 2, 6: 3}[gtype]
-        name = {4: "MultiPoint", 5: "MultiLineString", 6: "MultiPolygon"}[gtype]
+    if gtype == 6:
         parts = []
         for _ in range(u32()):
             if pos + 5 > len(buf):
                 raise GeometryError("malformed", "missing bytes")
             sub_e = "<" if buf[pos] == 1 else ">"
-            (sub_type,) = struct.unpack_from(sub_e + "I", buf, pos + 1)
-            if sub_type != want:
+            if struct.unpack_from(sub_e + "I", buf, pos + 1) != (3,):
                 raise GeometryError("malformed", "mixed collection")
             _, sub_parts, pos = _wkb_geometry(buf, pos)
             parts.extend(sub_parts)
-        return name, parts, pos
+        return "MultiPolygon", parts, pos
     raise GeometryError("malformed", f"unsupported WKB type {gtype}")
 
 
@@ -279,7 +275,7 @@ def _wkb_geometry(buf: bytes, pos: int):
 
 
 def _pair(c):
-    if not isinstance(c, (list, tuple)) or len(c) < 2:
+    if not isinstance(c, (list, tuple)) or len(c) != 2:
         raise GeometryError("malformed", "bad position")
     x, y = c[0], c[1]
     if isinstance(x, bool) or isinstance(y, bool) or not isinstance(x, (int, float)) or not isinstance(y, (int, float)):
@@ -332,14 +328,6 @@ def decode_geojson(text: str):
         if not isinstance(cs, list):
             raise GeometryError("malformed", "bad coordinates")
         return "MultiPolygon", [_rings(p) for p in cs if p != []]
-    if t == "MultiLineString":
-        if not isinstance(cs, list):
-            raise GeometryError("malformed", "bad coordinates")
-        return "MultiLineString", [[_path(p, 2)] for p in cs]
-    if t == "MultiPoint":
-        if not isinstance(cs, list):
-            raise GeometryError("malformed", "bad coordinates")
-        return "MultiPoint", [[[_pair(p)]] for p in cs]
     raise GeometryError("malformed", f"unsupported type {t}")
 
 

@@ -232,10 +232,8 @@ def n_points(g: Column) -> Column:
 
 
 def n_parts(g: Column) -> Column:
-    """Polygons or lines of the geometry, 1 for single kinds (0 when empty)."""
-    return F.when(g["kind"].isin("Point", "LineString", "Polygon"), F.least(F.size(g["part_ends"]), F.lit(1))).otherwise(
-        F.size(g["part_ends"])
-    )
+    """Polygons or lines of the geometry, 1 for single kinds."""
+    return F.when(g["kind"].isin("Point", "LineString", "Polygon"), 1).otherwise(F.size(g["part_ends"]))
 
 
 def n_rings(g: Column) -> Column:

@@ -230,9 +230,8 @@ def mapper_activity(nodes: DataFrame, ways: DataFrame, relations: DataFrame) ->
             F.count(F.when(F.col("kind") == "relation", 1)).alias("n_relations"),
         )
     )
-    # latest known name: rows without a name do not take part
-    named = F.when(F.col("user_sid").isNotNull(), F.struct(F.col("timestamp"), F.col("user_sid")))
-    latest_name = F.max_by(F.col("user_sid"), named)
+    # the name on the latest edit, even if that has none; of equal times the greater name
+    latest_name = F.max_by(F.col("user_sid"), F.struct("timestamp", "user_sid"))
     period = allrows.groupBy("uid").agg(
         F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), latest_name.alias("_name")
     )
