@@ -199,7 +199,9 @@ def select_by_type_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def way_lines_job(spark: SparkSession, base: str) -> DataFrame:
-    return network.way_lines(read_table(spark, base, "osm_way"), read_table(spark, base, "osm_node"))[0]
+    out = sinks.scratch_dir(spark, "way_lines")
+    network.run_way_lines(spark, table_path(base, "osm_way"), table_path(base, "osm_node"), f"{out}/lines", f"{out}/rejects")
+    return spark.read.parquet(f"{out}/lines")
 
 
 def way_components_job(spark: SparkSession, base: str) -> DataFrame:
@@ -380,7 +382,7 @@ def run_summary_job(spark, base):
 
 def tidy_runs_job(spark, base):
     tidy = runs.tidy_runs(_runs(spark, base))
-    runs.write_tidy_runs(tidy, sinks.scratch_dir(spark, "tidy_runs"))
+    runs.write_tidy_runs(tidy, sinks.scratch_dir(spark, "tidy_runs") + "/runs.csv")
     return tidy
 
 

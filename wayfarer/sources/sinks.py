@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
@@ -42,15 +41,24 @@ def write_table(
 
 
 def write_csv(df: DataFrame, path: str, header_names: dict[str, str] | None = None) -> None:
-    """Writes one CSV file with a header into the folder ``path``.
+    """Writes the CSV file ``path`` with a header; a file that is already there is an error.
 
-    The result of a report is small and already aggregated, so it is coalesced
-    to one partition to produce a single file.
+    The result of a report is small and already aggregated, so one task writes
+    it. Spark names its part files itself, so the part is written to a folder
+    beside ``path`` and then renamed.
     """
-    out = df
-    for old, new in (header_names or {}).items():
-        out = out.withColumnRenamed(old, new)
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    spark = df.sparkSession
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    target = hadoop_path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        raise FileExistsError(path)
+    parts = f"{path}-{uuid.uuid4().hex}"
+    df.withColumnsRenamed(header_names or {}).coalesce(1).write.option("header", True).csv(parts)
+    part = files.globStatus(hadoop_path(f"{parts}/part-*"))[0].getPath()
+    if not files.rename(part, target):
+        raise OSError(f"{part.toString()} could not be renamed to {path}")
+    files.delete(hadoop_path(parts), True)
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
@@ -73,8 +81,3 @@ def cut_lineage(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = scratch_dir(spark, job)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def with_source_file_order(df: DataFrame) -> DataFrame:
-    """Adds the file name a row came from, for readers that need file order."""
-    return df.withColumn("_source_file", F.input_file_name())
