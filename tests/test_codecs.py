@@ -95,3 +95,9 @@ def test_only_the_four_kinds_are_decoded():
     for kind, at in (("MultiPoint", "[[3, 4]]"), ("MultiLineString", "[[[3, 4], [5, 6]]]"), ("Point", "[3, 4, 5]")):
         with pytest.raises(codecs.GeometryError):
             codecs.decode_geojson('{"type": "%s", "coordinates": %s}' % (kind, at))
+
+
+@pytest.mark.parametrize("text", ["MULTIPOINT (1 2)", "MULTILINESTRING ((0 0, 1 1))", "POINT Z (1 2)", "POINT (1 2 3)", "POINT (1.5.3)", "POLYGON ((0 0 1 0, 1 0, 1 1, 0 0))"])
+def test_wkt_of_other_kinds_or_dimensions_is_refused(text):
+    with pytest.raises(codecs.GeometryError):
+        codecs.decode_wkt(text)

@@ -122,8 +122,6 @@ class _WktReader:
 
     def geometry(self):
         kind = self.take("W")
-        if self.peek() in (("W", "Z"), ("W", "M"), ("W", "ZM")):
-            self.i += 1
         if kind == "POINT":
             if self.empty_or_open():
                 return "Point", []
@@ -156,35 +154,6 @@ class _WktReader:
                     continue
                 self.take(")")
                 return "MultiPolygon", parts
-        if kind == "MULTILINESTRING":
-            if self.empty_or_open():
-                return "MultiLineString", []
-            parts = []
-            while True:
-                self.take("(")
-                parts.append([self.path()])
-                if self.peek()[0] == ",":
-                    self.i += 1
-                    continue
-                self.take(")")
-                return "MultiLineString", parts
-        if kind == "MULTIPOINT":
-            if self.empty_or_open():
-                return "MultiPoint", []
-            parts = []
-            while True:
-                wrapped = self.peek()[0] == "("
-                if wrapped:
-                    self.i += 1
-                p = self.coord()
-                if wrapped:
-                    self.take(")")
-                parts.append([[p]])
-                if self.peek()[0] == ",":
-                    self.i += 1
-                    continue
-                self.take(")")
-                return "MultiPoint", parts
         raise GeometryError("malformed", f"unsupported type {kind}")
 
 

@@ -208,22 +208,6 @@ def box(min_x, min_y, max_x, max_y) -> Column:
     return g.cast(GEOMETRY)
 
 
-def from_rings(kind: str, xs: Column, ys: Column) -> Column:
-    """Single-path geometry (a line or a one-ring polygon) from coordinate arrays."""
-    n = F.size(xs)
-    return F.struct(
-        F.lit(kind).alias("kind"),
-        xs.alias("xs"),
-        ys.alias("ys"),
-        F.array(n).alias("ring_ends"),
-        F.array(F.lit(1)).alias("part_ends"),
-        F.array_min(xs).alias("xmin"),
-        F.array_min(ys).alias("ymin"),
-        F.array_max(xs).alias("xmax"),
-        F.array_max(ys).alias("ymax"),
-    ).cast(GEOMETRY)
-
-
 # ------------------------------------------------------------------ native readers
 
 

@@ -38,8 +38,3 @@ def filter_tags(tags: Column, tag_filter: dict[str, list[str]]) -> Column:
             term = value.isin(list(values))
         cond = term if cond is None else (cond | term)
     return F.coalesce(cond, F.lit(False))
-
-
-def extract_tags(tags: Column, columns: dict[str, str]) -> list[Column]:
-    """One column per (output name, tag key); null when the key is absent."""
-    return [tags[key].alias(name) for name, key in columns.items()]

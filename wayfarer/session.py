@@ -30,13 +30,6 @@ def build_session(master: str | None = None, app_name: str = "wayfarer", **conf)
     return b.getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Sets :data:`DEFAULTS` on an existing session."""
-    for k, v in DEFAULTS.items():
-        spark.conf.set(k, v)
-    return spark
-
-
 def ship_package(spark: SparkSession) -> None:
     """Makes this package importable in Python workers.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -101,25 +100,3 @@ def read_osm_raw(spark: SparkSession, path: str, element: str) -> DataFrame:
                 f"found {other.dataType.simpleString() if other else 'nothing'}"
             )
     return spark.read.schema(declared).parquet(path)
-
-
-def decode_binary(df: DataFrame) -> DataFrame:
-    """Casts every binary value to UTF-8 text, inside structs and arrays too."""
-
-    def convert(c, dtype):
-        if isinstance(dtype, T.BinaryType):
-            return c.cast("string")
-        if isinstance(dtype, T.StructType):
-            return F.when(c.isNull(), F.lit(None)).otherwise(
-                F.struct(*[convert(c[f.name], f.dataType).alias(f.name) for f in dtype.fields])
-            )
-        if isinstance(dtype, T.ArrayType):
-            return F.transform(c, lambda e: convert(e, dtype.elementType))
-        if isinstance(dtype, T.MapType):
-            return F.map_from_arrays(
-                F.transform(F.map_keys(c), lambda k: convert(k, dtype.keyType)),
-                F.transform(F.map_values(c), lambda v: convert(v, dtype.valueType)),
-            )
-        return c
-
-    return df.select(*[convert(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])
