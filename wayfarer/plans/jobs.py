@@ -204,6 +204,18 @@ def way_lines_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/lines")
 
 
+def road_segments_job(spark: SparkSession, base: str) -> DataFrame:
+    return network.road_segments(read_table(spark, base, "osm_way"), read_table(spark, base, "osm_node"))
+
+
+def tag_usage_job(spark: SparkSession, base: str) -> DataFrame:
+    return osm.tag_usage(*[read_table(spark, base, t) for t in ("osm_node", "osm_way", "osm_relation")])
+
+
+def mobility_indicators_job(spark: SparkSession, base: str) -> DataFrame:
+    return visits.mobility_indicators(read_table(spark, base, "trajectories"), _pois(spark, base))
+
+
 def way_components_job(spark: SparkSession, base: str) -> DataFrame:
     return network.way_components(spark, read_table(spark, base, "osm_way"))
 

@@ -245,3 +245,28 @@ def mapper_activity(nodes: DataFrame, ways: DataFrame, relations: DataFrame) ->
         F.timestamp_millis("_first").alias("first_edit"),
         F.timestamp_millis("_last").alias("last_edit"),
     )
+
+
+def tag_usage(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> DataFrame:
+    """Per tag key: elements that carry it by kind, distinct values and the commonest value.
+
+    Takes the raw dumps. Repeated node rows count once, null keys are ignored
+    and a null value counts for its key only. Elements are counted per key and
+    value first, so a key that nearly all elements carry is no hot group.
+    """
+    tags = tagfn.tags_to_map(F.filter(_decode_tags(F.col("tags")), lambda e: e["key"].isNotNull()))
+    carried = lambda raw: raw.select("id", F.explode(tags).alias("tag_key", "value"))
+    kinds = {"n_nodes": carried(nodes).distinct(), "n_ways": carried(ways), "n_relations": carried(relations)}
+    counted = None
+    for name, rows in kinds.items():
+        counts = rows.groupBy("tag_key", "value").agg(F.count(F.lit(1)).alias("n"))
+        part = counts.select("tag_key", "value", *[(F.col("n") if k == name else F.lit(0).cast("long")).alias(k) for k in kinds])
+        counted = part if counted is None else counted.unionByName(part)
+    by_value = counted.groupBy("tag_key", "value").agg(*[F.sum(k).alias(k) for k in kinds])
+    n = F.col("n_nodes") + F.col("n_ways") + F.col("n_relations")
+    top = F.min(F.when(F.col("value").isNotNull(), F.struct((-n).alias("order"), "value")))
+    return (
+        by_value.groupBy("tag_key")
+        .agg(*[F.sum(k).alias(k) for k in kinds], F.count("value").alias("n_values"), top.alias("top"))
+        .select("tag_key", *kinds, "n_values", F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.order"), F.lit(0)).alias("top_count"))
+    )

@@ -160,3 +160,37 @@ def approx_daily_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"), F.approx_count_distinct("ide", rsd).alias("users_est")
     )
 
+
+def mobility_indicators(trajectories: DataFrame, pois: DataFrame, cell: float = sj.DEFAULT_CELL) -> DataFrame:
+    """Per user: days and events observed, distance travelled, radius of gyration and POIs reached.
+
+    The distance adds up the steps between successive events of each day. The
+    radius of gyration is the root mean square distance from the mean position,
+    null for a user without events. Distances are geodesic, in metres.
+    """
+    events = traj.flat_layout(trajectories)
+    # counted per day first, so that a user with very many events is no hot group
+    days = events.groupBy("ide", "periods").agg(
+        F.count(F.lit(1)).alias("n"), F.count("x_long").alias("n_placed"), F.sum("x_long").alias("x"), F.sum("y_lat").alias("y")
+    )
+    users = days.groupBy("ide").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.sum("n").alias("n_events"),
+        (F.sum("x") / F.sum("n_placed")).alias("x_mean"),
+        (F.sum("y") / F.sum("n_placed")).alias("y_mean"),
+    )
+    from_centre = geodesic_distance("x_long", "y_lat", "x_mean", "y_mean")
+    spreads = (
+        events.select("ide", "x_long", "y_lat").join(users.select("ide", "x_mean", "y_mean"), "ide").withColumn("d", from_centre)
+        .groupBy("ide").agg(F.sqrt(F.avg(F.col("d") * F.col("d"))).alias("gyration_m"))
+    )
+    step = lambda e, i: F.struct(e["x_long"].alias("x"), e["y_lat"].alias("y"), F.get("events", i - 1).alias("last"))
+    steps = traj.normalise(trajectories).select("ide", F.explode(F.transform("events", step)).alias("s")).filter("s.last is not null")
+    paths = steps.withColumn("d", geodesic_distance("s.last.x_long", "s.last.y_lat", "s.x", "s.y")).groupBy("ide").agg(F.sum("d").alias("path_m"))
+    reached = enrichment.area_pairs(events.select("ide", "area"), pois, cell).select("ide", "osm_id").distinct()
+    reached = reached.groupBy("ide").agg(F.count(F.lit(1)).alias("n_pois"))
+    out = trajectories.select("ide").distinct()
+    for part in (users, paths, spreads, reached):
+        out = out.join(part, "ide", "left")
+    none = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return out.select("ide", none("n_days"), none("n_events"), F.coalesce("path_m", F.lit(0.0)).alias("path_m"), "gyration_m", none("n_pois"))

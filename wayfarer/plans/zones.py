@@ -389,7 +389,7 @@ def join_contains(zones: DataFrame, pois: DataFrame, cell: float = sj.DEFAULT_CE
     """Each zone with the POIs strictly inside it."""
     z = wkt_zones(zones).select("zone_id", "layer", "geom")
     p = pois.select(F.col("id").alias("poi_id"), "amenity", "x_long_wgs84", "y_lat_wgs84")
-    pairs = sj.join_points(z, "geom", p, "x_long_wgs84", "y_lat_wgs84", "contains", cell)
+    pairs = sj.join_points(z, "geom", p, "x_long_wgs84", "y_lat_wgs84", "contains", cell, levels=sj.LEVELS)
     return pairs.select("zone_id", "layer", "poi_id", "amenity")
 
 
@@ -397,7 +397,7 @@ def join_within(events: DataFrame, zones: DataFrame, cell: float = sj.DEFAULT_CE
     """Each event position with the zones it lies strictly within."""
     z = wkt_zones(zones).select("zone_id", "geom")
     ev = events.select("ide", "periods", "event_time", "x_long", "y_lat")
-    pairs = sj.join_points(z, "geom", ev, "x_long", "y_lat", "contains", cell, broadcast_points=False)
+    pairs = sj.join_points(z, "geom", ev, "x_long", "y_lat", "contains", cell, broadcast_points=False, levels=sj.LEVELS)
     return pairs.select("ide", "periods", "event_time", "x_long", "y_lat", "zone_id")
 
 
@@ -405,7 +405,7 @@ def poi_counts_by_zone(loaded: DataFrame, pois: DataFrame, cell: float = sj.DEFA
     """POIs in or on each areal zone (holes excluded), zones without any at 0."""
     z = areal(loaded).select("zone_id", "layer", "geom")
     p = pois.select("x_long_wgs84", "y_lat_wgs84", "healthcare")
-    pairs = sj.join_points(z.select("zone_id", "geom"), "geom", p, "x_long_wgs84", "y_lat_wgs84", "covers", cell)
+    pairs = sj.join_points(z.select("zone_id", "geom"), "geom", p, "x_long_wgs84", "y_lat_wgs84", "covers", cell, levels=sj.LEVELS)
     counts = pairs.groupBy("zone_id").agg(
         F.count(F.lit(1)).alias("n_pois"), F.count("healthcare").alias("n_health")
     )
@@ -418,7 +418,7 @@ def zone_event_density(loaded: DataFrame, events: DataFrame, cell: float = sj.DE
     """Per areal zone and day: event rows and distinct users located in it."""
     z = areal(loaded).select("zone_id", "geom")
     ev = events.select("ide", "periods", "x_long", "y_lat")
-    pairs = sj.join_points(z, "geom", ev, "x_long", "y_lat", "covers", cell, broadcast_points=False)
+    pairs = sj.join_points(z, "geom", ev, "x_long", "y_lat", "covers", cell, broadcast_points=False, levels=sj.LEVELS)
     return pairs.groupBy("zone_id", "periods").agg(
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("ide").alias("n_users")
     )
