@@ -12,10 +12,12 @@ ANY_VALUE = "isNotNull"
 def tags_to_map(tags: Column) -> Column:
     """Key/value struct list to a map; null stays null, the last repeated key wins.
 
+    Entries with a null key are left out, for a map can't hold them.
     ``map_from_entries`` rejects repeated keys, so entries that have a later
     twin with the same key are filtered out first.
     """
-    idx = F.transform(tags, lambda e, i: F.struct(e["key"].alias("key"), e["value"].alias("value"), i.alias("i")))
+    named = F.filter(tags, lambda e: e["key"].isNotNull())
+    idx = F.transform(named, lambda e, i: F.struct(e["key"].alias("key"), e["value"].alias("value"), i.alias("i")))
     last = F.filter(
         idx,
         lambda e: ~F.exists(idx, lambda o: (o["key"] == e["key"]) & (o["i"] > e["i"])),

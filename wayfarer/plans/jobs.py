@@ -20,7 +20,7 @@ from ..operators import partitions, reshape
 from ..operators import trajectories as traj
 from ..sources import sinks
 from ..sources.tables import read_table, table_path
-from . import cohort, enrichment, movement, network, osm, runs, visits, zones
+from . import cohort, enrichment, movement, network, osm, regions, runs, visits, zones
 
 DEFAULT_LOAD_DATE = _dt.date(2019, 3, 1)
 
@@ -208,6 +208,11 @@ def road_segments_job(spark: SparkSession, base: str) -> DataFrame:
     return network.road_segments(read_table(spark, base, "osm_way"), read_table(spark, base, "osm_node"))
 
 
+def extract_region_job(spark: SparkSession, base: str) -> DataFrame:
+    dumps = {kind: table_path(base, f"osm_{kind}") for kind in ("node", "way", "relation")}
+    return regions.run_extract_region(spark, dumps, sinks.scratch_dir(spark, "extract_region"))
+
+
 def tag_usage_job(spark: SparkSession, base: str) -> DataFrame:
     return osm.tag_usage(*[read_table(spark, base, t) for t in ("osm_node", "osm_way", "osm_relation")])
 

@@ -254,7 +254,7 @@ def tag_usage(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> DataFr
     and a null value counts for its key only. Elements are counted per key and
     value first, so a key that nearly all elements carry is no hot group.
     """
-    tags = tagfn.tags_to_map(F.filter(_decode_tags(F.col("tags")), lambda e: e["key"].isNotNull()))
+    tags = tagfn.tags_to_map(_decode_tags(F.col("tags")))
     carried = lambda raw: raw.select("id", F.explode(tags).alias("tag_key", "value"))
     kinds = {"n_nodes": carried(nodes).distinct(), "n_ways": carried(ways), "n_relations": carried(relations)}
     counted = None
