@@ -97,6 +97,28 @@ def test_near_duplicates_equal_all_pairs(spark, odd_texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(classes.values())) and kept.columns[0] == "doc_id"
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 20_000])
+def test_edited_copies_without_their_original(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    rng = random.Random(7)
+    base, texts = prose(rng, 200).split(), []
+    for copy in range(300):
+        words = list(base)
+        for place in rng.sample(range(200), rng.randint(3, 6)):
+            words[place] = f"edit{copy}x{place}"
+        texts.append((copy, " ".join(words)))
+    sets = [{tuple(words[j : j + 5]) for j in range(196)} for words in (t.split() for _, t in texts)]
+    classes = list(range(300))
+    for a in range(300):
+        for b in range(a):
+            if classes[a] != classes[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = max(classes[a], classes[b]), min(classes[a], classes[b])
+                classes = [new if c == old else c for c in classes]
+    assert 10 < len(set(classes)) < 290
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    assert found == dict(enumerate(classes))
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     ids = rng.integers(1, 1 << 32, 150).astype(np.uint64)

@@ -8,12 +8,13 @@ after the last register was reached. Two sketches agree in a register with the
 probability Jaccard similarity of the weighted sets. Documents that agree in a
 whole band of registers are candidates, and exact set similarity decides.
 
-Large groups of copies stay linear. Equal texts are first reduced to one
-representative. Within a band's bucket, members are compared with two leaders
-instead of with each other: the member that shares the most buckets with other
-documents (the original that copies were edited from agrees with all of them,
-while two edited copies may not agree with each other), and a random one that
-differs from band to band.
+Large groups of copies stay cheap. Equal texts are first reduced to one
+representative. Within a band's bucket, members are first compared with two
+leaders: the member that shares the most buckets with other documents (the original
+that copies were edited from agrees with all of them, while two edited copies may
+not agree with each other), and a random one that differs from band to band. Where
+members of a bucket are still in different classes after that, all pairs of them are
+compared, in blocks of bounded size, so that no candidate is left out.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_REGISTERS = 4
+BLOCK_SHINGLES = 1 << 19  # shingles in one block of a bucket
+ROW_SHINGLES = 1 << 10  # what a document counts besides its shingles, so that a block has 512 at most or so
+COLUMNS = 4096  # shingles compared at once
 
 
 def probability_minhash(ids: np.ndarray, weights: np.ndarray, bounds: np.ndarray, registers: int) -> np.ndarray:
@@ -127,13 +132,17 @@ def sketch_texts(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(sketch, schema)
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs (id, leader) of documents that share a bucket, one or two leaders per bucket."""
+def bucket_members(sketches: DataFrame) -> DataFrame:
+    """key, id and size of every bucket that several documents share."""
     spark = sketches.sparkSession
     entries = sketches.where(F.size("shingles") > 0).select("id", F.explode("bands").alias("key"))
     # written tables on both sides of a join let Spark split a bucket that very many share
     shared = cut_lineage(spark, entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "near-duplicate-sizes")
-    members = cut_lineage(spark, entries.join(shared, "key"), "near-duplicate-buckets")
+    return cut_lineage(spark, entries.join(shared, "key"), "near-duplicate-buckets")
+
+
+def bucket_leaders(members: DataFrame) -> DataFrame:
+    """Per bucket the ids of its leaders, ``central`` and ``random``, which may be the same."""
     # how many documents a member meets over all its buckets
     reach = members.groupBy("id").agg(F.sum("size").alias("reach"))
     ranked = members.join(reach, "id")
@@ -141,13 +150,108 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
         F.max(F.struct("reach", (-F.col("id")).alias("order"), "id"))["id"].alias("central"),
         F.min(F.struct(F.xxhash64("id", F.pmod("key", F.lit(4))).alias("order"), "id"))["id"].alias("random"),
     )
-    leaders = cut_lineage(spark, leaders, "near-duplicate-leaders")
-    return (
+    return cut_lineage(members.sparkSession, leaders, "near-duplicate-leaders")
+
+
+def leader_links(members: DataFrame, leaders: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between documents and the leaders of their buckets."""
+    pairs = (
         members.join(leaders, "key")
         .select("id", F.explode(F.array_distinct(F.array("central", "random"))).alias("leader"))
         .where("id <> leader")
         .distinct()
     )
+    common = F.size(F.array_intersect("shingles", "leader_shingles"))
+    return (
+        pairs.join(sets, "id")
+        .join(sets.select(F.col("id").alias("leader"), F.col("shingles").alias("leader_shingles")), "leader")
+        .where(common >= F.lit(similarity) * (F.size("shingles") + F.size("leader_shingles") - common))
+        .select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    )
+
+
+def similar_sets(shingles: np.ndarray, bounds: np.ndarray, similarity: float) -> np.ndarray:
+    """Which pairs of sets reach a Jaccard similarity, as a square matrix."""
+    n_sets = len(bounds) - 1
+    sizes = np.diff(bounds)
+    row = np.repeat(np.arange(n_sets), sizes)
+    _, column, times = np.unique(shingles, return_inverse=True, return_counts=True)
+    # shingles of a single set are in no intersection
+    place = np.cumsum(times > 1) - 1
+    row, column = row[times[column] > 1], place[column[times[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((n_sets, n_sets), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        low, high = np.searchsorted(column, (first, first + COLUMNS))
+        holds = np.zeros((n_sets, min(COLUMNS, int(column[-1]) + 1 - first)), np.float32)
+        holds[row[low:high], column[low:high] - first] = 1
+        common += holds @ holds.T
+    exact = common.astype(np.float64)
+    return exact >= similarity * (sizes[:, None] + sizes[None, :] - exact)
+
+
+def spanning_links(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few of the links in a square matrix as connect all that it connects."""
+    unseen = np.ones(len(alike), bool)
+    ends: list[tuple[int, int]] = []
+    for root in range(len(alike)):
+        reached = [root] if unseen[root] else []
+        unseen[root] = False
+        while reached:
+            at = reached.pop()
+            found = np.flatnonzero(alike[at] & unseen).tolist()
+            unseen[found] = False
+            ends += [(at, other) for other in found]
+            reached += found
+    a, b = np.array(ends, np.int64).reshape(-1, 2).T
+    return a, b
+
+
+def remaining_links(members: DataFrame, leaders: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between classes (node, component) that share a bucket, by comparing all their members in it.
+
+    A bucket is dealt into blocks, and each two blocks are compared in a task of
+    their own. A class that fills a block has blocks for itself, which aren't
+    compared with each other, so that a few others cost as much as the class is long.
+    """
+    spark = members.sparkSession
+    # pairs with a leader were compared before
+    rest = members.where("size > 2").join(leaders, "key").where("id <> central and id <> random").select("key", "id")
+    rest = rest.join(classes.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("class"))
+    rest = cut_lineage(spark, rest, "near-duplicate-rest")
+    mixed = rest.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
+    weights = sets.select("id", (F.size("shingles") + ROW_SHINGLES).cast("long").alias("weight"))
+    rest = cut_lineage(spark, rest.join(mixed, "key").join(weights, "id"), "near-duplicate-mixed")
+    # own is null for the blocks that smaller classes share; they come first
+    shares = rest.groupBy("key", "class").agg(F.sum("weight").alias("weight"))
+    parts = shares.groupBy("key", F.when(F.col("weight") >= BLOCK_SHINGLES, F.col("class")).alias("own")).agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).cast("int").alias("parts"))
+    groups = parts.groupBy("key").agg(F.array_sort(F.collect_list(F.struct(F.col("own").isNotNull().alias("single"), "own", "parts"))).alias("groups"))
+    numbered = lambda g, i: F.transform(F.sequence(F.lit(0), g["parts"] - 1), lambda part: F.struct(i.alias("group"), part.alias("part")))
+    layout = cut_lineage(spark, groups.withColumn("blocks", F.flatten(F.transform("groups", numbered))), "near-duplicate-blocks")
+    place = F.greatest(F.array_position(F.transform("groups", lambda g: g["own"]), F.col("class")).cast("int") - 1, F.lit(0))
+    dealt = rest.join(layout, "key").withColumn("group", place).withColumn("single", F.col("groups")[F.col("group")]["single"])
+    dealt = dealt.withColumn("mine", F.struct("group", F.pmod(F.xxhash64("id"), F.col("groups")[F.col("group")]["parts"]).cast("int").alias("part")))
+    others = F.filter("blocks", lambda b: (b != F.col("mine")) & ~(F.col("single") & (b["group"] == F.col("group"))))
+    pairs = F.transform(others, lambda b: F.struct(F.least(b, "mine").alias("left"), F.greatest(b, "mine").alias("right")))
+    pairs = F.when(F.size("blocks") == 1, F.array(F.struct(F.col("mine").alias("left"), F.col("mine").alias("right")))).otherwise(pairs)
+
+    def compare(table: pa.Table) -> pa.Table:
+        lists = table.column("shingles").combine_chunks()
+        lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
+        a, b = spanning_links(similar_sets(lists.flatten().to_numpy(zero_copy_only=False), bounds, similarity))
+        component = table.column("class").to_numpy()
+        a, b = component[a], component[b]
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+
+    return (
+        dealt.select("key", "id", "class", F.explode(pairs).alias("pair"))
+        .join(sets, "id")
+        .select("key", "pair", "class", "shingles")
+        .groupBy("key", "pair")
+        .applyInArrow(compare, "a long, b long")
+    )
 
 
 def near_duplicate_classes(
@@ -178,21 +282,18 @@ def near_duplicate_classes(
     copies = cut_lineage(spark, sketches.select("id", *digest).join(originals, digest).select("id", "original").distinct(),
                          "near-duplicate-copies")
     distinct_texts = sketches.join(copies.where("id = original").select("id"), "id", "left_semi")
-    pairs = candidate_pairs(distinct_texts)
     sets = sketches.select("id", "shingles")
-    common = F.size(F.array_intersect("shingles", "leader_shingles"))
-    links = (
-        pairs.join(sets, "id")
-        .join(sets.select(F.col("id").alias("leader"), F.col("shingles").alias("leader_shingles")), "leader")
-        .where(common >= F.lit(similarity) * (F.size("shingles") + F.size("leader_shingles") - common))
-        .select(F.col("id").alias("a"), F.col("leader").alias("b"))
-    )
-    # members of a text's group of copies point at its original, and originals at their class
-    classes = connected_components(links)
+    members = bucket_members(distinct_texts)
+    leaders = bucket_leaders(members)
+    classes = connected_components(leader_links(members, leaders, sets, similarity))
+    merged = connected_components(remaining_links(members, leaders, classes, sets, similarity))
+    # members of a text's group of copies point at its original, originals at their class, and that at what it was merged into
     return (
         copies.join(classes.withColumnRenamed("node", "original"), "original", "left")
+        .select("id", F.coalesce("component", "original").alias("node"))
+        .join(merged, "node", "left")
         .groupBy(F.col("id").alias(id_col))
-        .agg(F.min(F.coalesce("component", "original")).alias("class_id"))
+        .agg(F.min(F.coalesce("component", "node")).alias("class_id"))
     )
 
 
