@@ -50,6 +50,32 @@ def test_salvage_reads_on_after_damage():
     assert payloads(warc.salvage(b"")) == [] and payloads(warc.salvage(b"junk")) == [(0, 4)]
 
 
+def test_salvage_inside_a_gzip_member():
+    # the damage below is made on purpose
+    rng = np.random.default_rng(5)
+    texts = [rng.bytes(120).hex() for _ in range(100)]
+    member = bytearray(gzip.compress(b"".join(map(record, texts)), mtime=0))
+    member[len(member) // 2] ^= 0x55
+    found = [e["payload"].decode("utf-8", "replace") for e in warc.salvage(bytes(member)) if "payload" in e]
+    assert found[:45] == texts[:45]
+    headless = gzip.compress(b"X" + record("first")[1:] + record("second") + record("third"), mtime=0)
+    assert payloads(warc.salvage(headless)) == [(0, len(headless)), "second", "third"]
+
+
+def test_damage_to_a_written_archive_costs_one_record(spark, tmp_path):
+    pages = [(i, "u", f"page {i} " * 40) for i in range(50)]
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "warc"))
+    lost = 0
+    for file in (tmp_path / "warc").glob("part-*"):
+        data = bytearray(file.read_bytes())
+        whole = [e["record_id"] for e in warc.salvage(bytes(data))]
+        assert gzip.decompress(data).count(b"WARC/1.1\r\n") == len(whole)
+        # damage made on purpose
+        data[len(data) // 2] ^= 0x55
+        lost += len(whole) - len([e for e in warc.salvage(bytes(data)) if "gap" not in e])
+    assert lost <= len(list((tmp_path / "warc").glob("part-*")))
+
+
 def test_pages_survive_the_archive(spark, tmp_path):
     pages = [(3, "http://a.example/x y", "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (1, None, None), (2, "http://b.example", ""), (9, "u", "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (4, "u", "x" * 300_000)]
     warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "warc"))

@@ -10,6 +10,7 @@ damaged gzip member it still takes the records before the damage.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -26,6 +27,7 @@ from ..sources.sinks import cut_lineage
 RECORDS_PER_FILE = 4000
 END = "\r\n\r\n"
 GZIP = b"\x1f\x8b\x08"
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _TEXT = ("file", "gap", "record_type", "record_id", "target_uri", "refers_to", "payload_digest")
 ENTRY_ARROW = pa.schema([*((c, pa.string()) for c in _TEXT), *((c, pa.int64()) for c in ("position", "length", "http_length")), ("payload", pa.binary())])
 ENTRY_SCHEMA = from_arrow_schema(ENTRY_ARROW)
@@ -43,6 +45,8 @@ def base32_sha1(payload: Column) -> Column:
 def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", records_per_file: int = RECORDS_PER_FILE) -> None:
     """Writes a record per row into gzip archives in the folder ``path``, which must not exist.
 
+    Every record is a gzip member of its own, so that damage to one leaves the others readable.
+
     Of rows with equal payloads that with the smallest id holds the payload
     (``response``); the others are ``revisit`` records that refer to it. A null
     page is an empty payload, a null address has no line of its own. Of rows that
@@ -69,9 +73,18 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string")),
     )
-    records = rows.join(firsts, "digest", "left").withColumn("block", block).select(F.concat(lines, F.lit(END), "block").alias("value"))
-    # the blank lines that close a record are what the writer puts after each row
-    records.write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path)
+    records = rows.join(firsts, "digest", "left").withColumn("block", block).select(F.concat(lines, F.lit(END), "block", F.lit(END)).cast("binary").alias("record"))
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                members = [gzip.compress(record.as_py(), 6, mtime=0) for record in batch.column(0).slice(at, 500)]
+                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
+
+    # the text writer passes bytes on as they are, but wants a separator: a gzip member without content, which readers skip
+    members = records.mapInArrow(compress, "member binary").select(F.col("member").cast("string").alias("value"))
+    separated = members.write.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1"))
+    separated.option("compression", "none").option("maxRecordsPerFile", records_per_file).text(path)
 
 
 def _record(data: bytes, start: int) -> tuple[int, dict] | None:
@@ -110,13 +123,17 @@ def _record(data: bytes, start: int) -> tuple[int, dict] | None:
 
 def _member(data: bytes, start: int) -> tuple[int, bytes, bool]:
     """End, content and soundness of the gzip member at ``start``; content up to the damage if it isn't sound."""
-    unpack, parts, at = zlib.decompressobj(31), [], start
-    try:
-        while not unpack.eof and at < len(data):
-            parts.append(unpack.decompress(data[at : at + 65536]))
-            at += 65536
-    except zlib.error:
-        return start, b"".join(parts), False
+    unpack, parts, at, step = zlib.decompressobj(31), [], start, 65536
+    while not unpack.eof and at < len(data):
+        before = unpack.copy()
+        try:
+            parts.append(unpack.decompress(data[at : at + step]))
+            at += step
+        except zlib.error:
+            if step == 1:
+                return start, b"".join(parts), False
+            # an error takes all output of its step with it, so go up to it in smaller ones
+            unpack, step = before, step // 16
     return min(at, len(data)) - len(unpack.unused_data), b"".join(parts), unpack.eof
 
 
@@ -135,7 +152,7 @@ def salvage(data: bytes) -> Iterator[dict]:
             if sound and not content and gap is None:
                 at = end
                 continue
-            inner = list(salvage(content)) if content.startswith(b"WARC/") else []
+            inner = list(salvage(content)) if b"WARC/" in content else []
             entries = [e | {"position": at, "length": end - at} for e in inner if sound or "gap" not in e]
             reason = "damaged gzip member"
             if not sound:
