@@ -50,7 +50,7 @@ def expected_spans(text):
 
 def test_certain_spans_equal_plain_patterns(spark, odd_texts):
     rng = random.Random(9)
-    pieces = ["a.b@c.de", "x@y", "q%w@e.r%t@z.uk", "1.2.3.4", "1.2.3.400", "1.2.3.4.5.6.7.8", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999",
+    pieces = ["a.b@c.de", "x@y", "q%w@e.r%t@z.uk", "1.2.3.4", "10.0.0.1", "1.2.3.400", "1.2.3.4.5.6.7.8", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999",
               "+49", "é😀", " ", "7", "-", ".", "@", "+", "0", "\n", "key"]
     texts = odd_texts + [(100 + i, "".join(rng.choice(pieces) for _ in range(rng.randint(1, 12)))) for i in range(400)]
     classifier = personal_data.SpanClassifier(-1.0, {})

@@ -36,7 +36,7 @@ CREDENTIAL_WORDS = "password|passwd|pwd|passwort|kennwort|mot de passe|contrase|
 HARMLESS_WORDS = "isbn|issn|doi|sha1|sha256|md5|checksum|commit|revision|version|uuid|serial|model|part no|https?|www"
 BEFORE = 24  # characters before a candidate that labelers see
 
-_BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
