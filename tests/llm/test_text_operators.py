@@ -166,6 +166,15 @@ def test_contamination_equals_brute_force(spark, odd_texts):
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == expected
 
 
+def test_only_contaminated_rows_are_dropped(spark):
+    rng = random.Random(11)
+    item, clean, other = (prose(rng, 40) for _ in range(3))
+    docs = table(spark, [(None, item), (None, clean), (None, None), (1, item), (1, other), (2, clean)])
+    kept = contamination.drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, clean), (None, None), (1, other), (2, clean)])
+
+
 def labelled(spark, rng, make, n=400):
     rows = [(i, make(i % 2), i % 2) for i in range(n)]
     docs = table(spark, [(i, t) for i, t, _ in rows] + [(9998, None), (9999, "")])

@@ -149,11 +149,13 @@ def is_contaminated(n_words: Column, n_hit: Column) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without contaminated rows; rows with a null id are judged like others.
+    """``docs`` without contaminated rows; rows with a null or repeated id are judged each by its own text.
 
-    Only the ids of what has to go are joined back, so the texts stay where they are read
-    if these are few.
+    Only the ids and text digests of what has to go are joined back, so the texts stay
+    where they are read if these are few.
     """
-    found = contamination(docs, benchmark, id_col, text_col).where(is_contaminated(F.col("n_words"), F.col("n_hit")))
-    gone = found.select(F.col(id_col).alias("contaminated_id")).distinct()
-    return docs.join(gone, docs[id_col].eqNullSafe(F.col("contaminated_id")), "left_anti")
+    row = F.struct(docs[id_col].alias("id"), F.sha2(docs[text_col].cast("string"), 256).alias("digest"))
+    found = contamination(docs.select(row.alias("contaminated_row"), docs[text_col].alias("text")), benchmark, "contaminated_row")
+    gone = found.where(is_contaminated(F.col("n_words"), F.col("n_hit"))).select("contaminated_row").distinct()
+    # inside structs nulls are equal
+    return docs.join(gone, row == gone["contaminated_row"], "left_anti")
