@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.sinks import scratch_dir
-from . import bpe, contamination, near_duplicates, permutation_index, personal_data, quality, shards, token_counts, toxicity, warc
+from . import bpe, contamination, near_duplicates, periodic_runs, permutation_index, personal_data, prefix_trie, quality, shards, token_counts, toxicity, warc
 from .labelled import remainder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -117,3 +117,26 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("record_type") == "revisit", F.col("http_length")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
         "payload_digest", "record_type", page(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs of repeated words it has, the most repetitive one, and digests of all runs and of the text without repetitions.
+
+    Of runs with equally many periods the first one counts.
+    """
+    # lengths and periods are whole, so ratios are compared by cross-multiplication
+    more = lambda r, best: (r["length"] * best["period"] > best["length"] * r["period"]) | best["period"].isNull()
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    found = periodic_runs.with_periodic_runs(docs.select("doc_id", "text"))
+    best = F.aggregate("runs", none, lambda best, r: F.when(more(r, best), r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[part].cast("string") for part in ("start", "length", "period")]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The distinct beginnings of conversations, with one token counted per byte of text saved."""
+    return prefix_trie.prefix_trie(turns, conversations).withColumnRenamed("saved_bytes", "saved_tokens")
