@@ -121,9 +121,10 @@ def _entries(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 def _shard_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The nodes of one range of conversations (conv_id, turn_ids, sizes)."""
-    table = pa.Table.from_batches(list(batches))
-    if table.num_rows == 0:
+    held = [batch for batch in batches if batch.num_rows]
+    if not held:
         return
+    table = pa.Table.from_batches(held)
     shard = TaskContext.get().partitionId()
     conv_id = table.column("conv_id").to_numpy()
     length = pa.compute.list_value_length(table.column("turn_ids")).to_numpy().astype(np.int64)
@@ -157,6 +158,8 @@ def _shard_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _joined_nodes(parts: pd.DataFrame) -> pd.DataFrame:
     """Sums up the open nodes of all shards; gives every part the node that it belongs to."""
+    if parts.empty:
+        return pd.DataFrame(columns=["shard", "side", "depth", "conv_id", "parent_conv_id", *TOTALS, "is_first"])
     parts = parts.sort_values(["shard", "side", "depth"], ignore_index=True)
     flat: dict[str, list[np.ndarray]] = {name: [] for name in ("turn_id", "n_bytes", "conv_id", *TOTALS, "part")}
     length, above = [], None

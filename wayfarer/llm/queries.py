@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.sinks import scratch_dir
-from . import bpe, contamination, near_duplicates, periodic_runs, permutation_index, personal_data, prefix_trie, quality, shards, token_counts, toxicity, warc
+from . import bpe, contamination, main_text, near_duplicates, periodic_runs, permutation_index, personal_data, prefix_trie, quality, shards, token_counts, toxicity, warc
 from .labelled import remainder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -119,6 +119,12 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = main_text.with_main_text(table(spark, folder, "pages"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
 def periodic_run_report(docs: DataFrame) -> DataFrame:
     """Per document: how many runs of repeated words it has, the most repetitive one, and digests of all runs and of the text without repetitions.
 
