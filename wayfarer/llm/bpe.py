@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # how byte-level BPE vocabularies of this kind split text
 CACHED_WORDS = 200_000  # per Python worker, about 40 MB
 ENCODED_ROWS = 500
+LONG_WORD = 4096  # bytes from which on a word is merged by itself
 
 _POSITION_BITS = 32
 _NO_PAIR = np.int64((1 << 62) - 1)
@@ -69,6 +70,10 @@ class ByteBpe:
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
         self.order = np.argsort(keys)
         self.keys = np.append(keys[self.order], np.iinfo(np.int64).max)
+        made = np.full(size, -1)
+        made[self.merged] = np.arange(len(pairs))
+        if (np.maximum(made[keys // size], made[keys % size]) >= np.arange(len(pairs))).any():
+            raise ValueError("merges must come after those that make their parts")
         self.words = regex.compile(WORD_PATTERN)
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         # words can't contain a special token's string, so both share one cache
@@ -138,6 +143,48 @@ class ByteBpe:
         ends = np.cumsum(kept.sum(axis=1) * 4).tolist()
         return [packed[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
+    def _merge_long(self, word: bytes) -> bytes:
+        """Packed ids of one long word.
+
+        Every pair that a merge forms has a higher rank than the merge. So all
+        pairs of the rank at the root can be merged at once, from left to right
+        where they overlap, which gives the same tokens as one after another.
+        """
+        n = len(word)
+        leaves = 1 << (n - 1).bit_length()
+        tokens = np.append(self.byte_ids[np.frombuffer(word, np.uint8)], -1)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        tree = np.full(2 * leaves, _NO_PAIR)
+        tree[leaves : leaves + n - 1] = self._ranks(tokens[: n - 1], tokens[1:n])
+        width = leaves
+        while width > 1:
+            tree[width // 2 : width] = np.minimum(tree[width : 2 * width : 2], tree[width + 1 : 2 * width : 2])
+            width //= 2
+        while tree[1] != _NO_PAIR:
+            best, nodes = tree[1], np.array([1])
+            while nodes[0] < leaves:
+                nodes = (2 * nodes[:, None] + np.arange(2)).ravel()
+                nodes = nodes[tree[nodes] == best]
+            left = nodes - leaves
+            # of pairs that overlap, as in a run of one letter, every other one is merged
+            apart = np.append(True, left[1:] != after[left[:-1]])
+            at = np.arange(len(left))
+            left = left[(at - np.maximum.accumulate(np.where(apart, at, 0))) % 2 == 0]
+            right = after[left]
+            end = after[right]
+            tokens[left], tokens[right] = self.merged[best >> _POSITION_BITS], -1
+            after[left], before[end] = end, left
+            changed = np.concatenate([left, before[left][before[left] >= 0]])
+            following = tokens[after[changed]]
+            tree[leaves + changed] = np.where(following >= 0, self._ranks(tokens[changed], following), _NO_PAIR)
+            tree[leaves + right] = _NO_PAIR
+            nodes = np.unique(np.concatenate([changed, right]) + leaves)
+            while nodes[0] > 1:
+                nodes >>= 1
+                nodes = nodes[np.append(True, nodes[1:] != nodes[:-1])]
+                tree[nodes] = np.minimum(tree[2 * nodes], tree[2 * nodes + 1])
+        return tokens[tokens >= 0].astype("<u4").tobytes()
+
     def _learn(self, words: Iterable[str]) -> None:
         """Puts the ids of new words into the cache."""
         by_leaves: dict[int, tuple[list[str], list[bytes]]] = {}
@@ -150,6 +197,9 @@ class ByteBpe:
             if leaves == 1:
                 self.cache.update((w, self.byte_ids[r[0]].astype("<u4").tobytes()) for w, r in zip(names, raws, strict=True))
                 continue
+            if leaves > LONG_WORD:
+                self.cache.update((w, self._merge_long(r)) for w, r in zip(names, raws, strict=True))
+                continue
             step = max(1, (1 << 18) // leaves)
             for i in range(0, len(names), step):
                 self.cache.update(zip(names[i : i + step], self._merge(raws[i : i + step], leaves), strict=True))
@@ -193,7 +243,7 @@ def read_tokenizer(path: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def _vocabulary(tokenizer_json: str) -> ByteBpe:
+def vocabulary(tokenizer_json: str) -> ByteBpe:
     """One vocabulary, with its cache of words, per Python worker."""
     return ByteBpe(tokenizer_json)
 
@@ -215,7 +265,7 @@ def with_token_ids(docs: DataFrame, tokenizer_json: str, text_col: str = "text",
     names, text_at = schema.names, kept.columns.index(text_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _vocabulary(shared.value)
+        bpe = vocabulary(shared.value)
         for batch in batches:
             # a few rows at a time, for ids take more room than their texts
             for at in range(0, batch.num_rows, ENCODED_ROWS):
@@ -235,7 +285,7 @@ def with_decoded_text(docs: DataFrame, tokenizer_json: str, ids_col: str = "ids"
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        bpe = _vocabulary(shared.value)
+        bpe = vocabulary(shared.value)
         return pd.Series([bpe.decode(x or b"") for x in ids], dtype=object)
 
     return docs.withColumn(text_col, decode(F.col(ids_col)))

@@ -300,8 +300,18 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each class, the one with the smallest id.
 
-    Of rows that repeat an id one stays. Rows with a null id are all kept.
+    Of rows that repeat an id and its text one stays. Where an id has several
+    texts, each is a document of its own, and stays only if its class has none
+    whose id is unique. Rows with a null id are all kept. Ids are whole numbers
+    below 2**62.
     """
-    keep = near_duplicate_classes(docs, id_col, text_col, **options).where(F.col("class_id") == F.col(id_col))
-    named = docs.join(keep.select(id_col), id_col, "left_semi").dropDuplicates([id_col])
-    return named.select(docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
+    text_hash = F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    several = docs.groupBy(id_col).agg((F.min(text_hash) != F.max(text_hash)).alias("several")).where(F.col("several") & F.col(id_col).isNotNull())
+    several = cut_lineage(docs.sparkSession, several.select(id_col, F.lit(True).alias("id_has_several_texts")), "near-duplicate-ids")
+    own_id = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(id_col, text_hash), 2)
+    key = "document_of_this_text"
+    named = docs.where(F.col(id_col).isNotNull()).join(several, id_col, "left")
+    named = named.withColumn(key, F.when(F.col("id_has_several_texts"), own_id).otherwise(F.col(id_col)))
+    keep = near_duplicate_classes(named, key, text_col, **options).where(F.col("class_id") == F.col(key))
+    kept = named.join(keep.select(key), key, "left_semi").dropDuplicates([key])
+    return kept.select(docs.columns).unionByName(docs.where(F.col(id_col).isNull()))

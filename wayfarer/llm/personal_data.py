@@ -28,7 +28,7 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 PATTERNS = {
     "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"(?<![0-9])[0-9](?:[\x20-]?+[0-9])++",
+    "card": r"(?<![0-9])[0-9](?:[\x20-]?+[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{12,}+"
@@ -40,30 +40,47 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
+def _chunked(items: Column) -> Column:
+    """``items`` in order as an array of arrays, about as many as each is long.
+
+    What is put together chunk by chunk is copied once per chunk, not once per item.
+    """
+
+    def cut(all_items: Column) -> Column:
+        n = F.size(all_items)
+        length = F.greatest(F.ceil(F.sqrt(n)).cast("int"), F.lit(64))
+        return F.when(n <= 64, F.array(all_items)).otherwise(
+            F.transform(F.sequence(F.lit(1), n, length), lambda first: F.slice(all_items, first, length))
+        )
+
+    return let(items, cut)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches of a Java pattern from left to right: array of value, before, start, end.
 
     ``before`` is the text between the last match and this one.
     """
+    none = F.array().cast("array<struct<value:string,before:string,start:int,end:int>>")
 
     def place(values: Column) -> Column:
         between = F.split(text, pattern, -1)
-        step = lambda so_far, x: let(
-            so_far["at"] + F.length(x["between"]),
-            lambda start: F.struct(
-                (start + F.length(x["value"])).alias("at"),
-                F.concat(
-                    so_far["found"],
-                    F.array(F.struct(x["value"].alias("value"), x["between"].alias("before"), start.alias("start"), (start + F.length(x["value"])).alias("end"))),
-                ).alias("found"),
-            ),
-        )
+
+        def one(so_far: Column, x: Column) -> Column:
+            start = so_far["at"] + F.length(x["between"])
+            end = start + F.length(x["value"])
+            found = F.struct(x["value"].alias("value"), x["between"].alias("before"), start.alias("start"), end.alias("end"))
+            return F.struct(end.alias("at"), F.concat(so_far["found"], F.array(found)).alias("found"))
+
+        def chunk(so_far: Column, xs: Column) -> Column:
+            inner = F.aggregate(xs, F.struct(so_far["at"].alias("at"), none.alias("found")), one)
+            return let(inner, lambda i: F.struct(i["at"].alias("at"), F.concat(so_far["found"], i["found"]).alias("found")))
+
         pairs = F.filter(F.arrays_zip(values.alias("value"), between.alias("between")), lambda x: x["value"].isNotNull())
-        empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<value:string,before:string,start:int,end:int>>").alias("found"))
-        return F.when(F.size(values) > 0, F.aggregate(pairs, empty, step, lambda x: x["found"]))
+        empty = F.struct(F.lit(0).alias("at"), none.alias("found"))
+        return F.when(F.size(values) > 0, F.aggregate(_chunked(pairs), empty, chunk, lambda x: x["found"]))
 
-    found = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
-    return F.coalesce(found, F.array().cast("array<struct<value:string,before:string,start:int,end:int>>"))
+    return F.coalesce(let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place), none)
 
 
 def _digits(value: Column) -> Column:
@@ -211,15 +228,25 @@ def redact(docs: DataFrame, classifier: SpanClassifier, text_col: str = "text")
     """``docs`` with every span in ``text_col`` replaced by its kind in brackets, as in ``[EMAIL]``."""
 
     def replace(text: Column, spans: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-        step = lambda so_far, s: F.struct(
-            F.greatest(so_far["at"], s["end"]).alias("at"),
-            # of overlapping spans only the first leaves its kind
-            F.when(s["start"] >= so_far["at"], F.concat(so_far["done"], F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]")))
-            .otherwise(so_far["done"]).alias("done"),
-        )
+        def chunk(so_far: Column, some: Column) -> Column:
+            # the stretch of text up to the chunk's last end, so that no span is looked for from the text's beginning
+            stretch = F.substring(text, so_far["at"] + 1, F.array_max(F.transform(some, lambda s: s["end"])) - so_far["at"])
+
+            def within(piece: Column) -> Column:
+                def one(inner: Column, s: Column) -> Column:
+                    # of overlapping spans only the first leaves its kind
+                    kept = F.substring(piece, inner["at"] - so_far["at"] + 1, s["start"] - inner["at"])
+                    done = F.when(s["start"] >= inner["at"], F.concat(inner["done"], kept, F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(inner["done"])
+                    return F.struct(F.greatest(inner["at"], s["end"]).alias("at"), done.alias("done"))
+
+                return F.aggregate(some, F.struct(so_far["at"].alias("at"), F.lit("").alias("done")), one)
+
+            return let(let(stretch, within), lambda i: F.struct(i["at"].alias("at"), F.concat(so_far["done"], F.array(i["done"])).alias("done")))
+
         by_place = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-        return F.aggregate(by_place, start, step, lambda x: F.concat(x["done"], F.substring(text, x["at"] + 1, F.length(text))))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("done"))
+        rest = lambda x: F.concat(F.array_join(x["done"], ""), F.substring(text, x["at"] + 1, F.length(text)))
+        return F.aggregate(_chunked(by_place), start, chunk, rest)
 
     found = "personal_spans_of_this_text"
     text = F.col(text_col).cast("string")

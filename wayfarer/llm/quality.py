@@ -66,8 +66,10 @@ def feature_groups(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.n
     yield (words >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32), bounds[:-1], bounds[1:]
     for n in CHAR_NGRAMS:
         if len(data) >= n:
-            # n-grams that would run into the next text lie outside every range
-            yield _char_features(data, n), offsets[:-1], np.maximum(offsets[1:] - n + 1, offsets[:-1])
+            # n-grams that would run into the next text lie outside every range; short texts at the end have none
+            grams = _char_features(data, n)
+            begin = np.minimum(offsets[:-1], len(grams))
+            yield grams, begin, np.maximum(offsets[1:] - n + 1, begin)
 
 
 def _feature_counts(sample: DataFrame) -> list:

@@ -65,15 +65,10 @@ def shard_directory(sizes: DataFrame, limit: int) -> DataFrame:
         depth = deepest
 
 
-def with_shards(df: DataFrame, keys: list[str], size: Column, limit: int = SHARD_BYTES) -> DataFrame:
-    """Per row: ``keys``, ``n_bytes``, ``shard`` (its prefix as text of 0 and 1), ``shard_bytes`` and ``shard_rows``.
-
-    ``size`` is a row's size in bytes; null counts as 0. Null keys are a value
-    like any other. A single row over the limit has a shard of its own; no other
-    shard is over it. An empty table has no shards.
-    """
-    spark = df.sparkSession
-    rows = df.select(*keys, F.coalesce(size.cast("long"), F.lit(0).cast("long")).alias("n_bytes"), row_hash(keys).alias("bits"))
+def _dealt(rows: DataFrame, limit: int) -> DataFrame:
+    """``rows``, which have ``n_bytes`` and ``bits``, with ``shard``, ``shard_bytes`` and ``shard_rows``."""
+    spark = rows.sparkSession
+    kept = [c for c in rows.columns if c != "bits"]
     rows = cut_lineage(spark, rows, "shard-rows")
     shards = cut_lineage(spark, shard_directory(rows.select("bits", "n_bytes"), limit), "shards")
     # shards differ in depth by a few bits, so a row looks itself up once for each depth in use
@@ -81,14 +76,31 @@ def with_shards(df: DataFrame, keys: list[str], size: Column, limit: int = SHARD
     entry = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), _prefix(F.col("bits"), F.lit(d)).alias("prefix")) for d in depths] or [F.lit(None).cast("struct<depth:int,prefix:bigint>")]))
     name = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
     return (
-        rows.select(*keys, "n_bytes", entry.alias("entry"))
-        .select(*keys, "n_bytes", "entry.depth", "entry.prefix")
+        rows.select(*kept, entry.alias("entry"))
+        .select(*kept, "entry.depth", "entry.prefix")
         .join(shards, ["depth", "prefix"])
-        .select(*keys, "n_bytes", name.alias("shard"), "shard_bytes", "shard_rows")
+        .select(*kept, name.alias("shard"), "shard_bytes", "shard_rows")
     )
 
 
+def _n_bytes(size: Column) -> Column:
+    return F.coalesce(size.cast("long"), F.lit(0).cast("long")).alias("n_bytes")
+
+
+def with_shards(df: DataFrame, keys: list[str], size: Column, limit: int = SHARD_BYTES) -> DataFrame:
+    """Per row: ``keys``, ``n_bytes``, ``shard`` (its prefix as text of 0 and 1), ``shard_bytes`` and ``shard_rows``.
+
+    ``size`` is a row's size in bytes; null counts as 0. Null keys are a value
+    like any other. A single row over the limit has a shard of its own; no other
+    shard is over it. An empty table has no shards.
+    """
+    return _dealt(df.select(*keys, _n_bytes(size), row_hash(keys).alias("bits")), limit)
+
+
 def write_shards(df: DataFrame, path: str, keys: list[str], size: Column, limit: int = SHARD_BYTES) -> None:
-    """Writes ``df`` as Parquet below ``path``, one folder per shard; ``keys`` must identify its rows."""
-    shards = with_shards(df, keys, size, limit).select(*keys, "shard")
-    df.join(shards, keys).repartition("shard").write.partitionBy("shard").parquet(path)
+    """Writes every row of ``df`` as Parquet below ``path``, one folder per shard (``shard=`` and its prefix).
+
+    Keys may be null or repeat. A column of ``df`` named shard is replaced.
+    """
+    dealt = _dealt(df.select(F.struct(*[c for c in df.columns if c != "shard"]).alias("row"), _n_bytes(size), row_hash(keys).alias("bits")), limit)
+    dealt.select("row.*", "shard").repartition("shard").write.partitionBy("shard").parquet(path)

@@ -9,6 +9,7 @@ only what is new.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..sources.sinks import cut_lineage
-from .bpe import WORD_PATTERN, ByteBpe
+from .bpe import WORD_PATTERN, vocabulary
 
+# The fast encoder gives up on about a million characters of white space in a row
+LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens long"
 
 
@@ -30,13 +33,20 @@ def counting_encoding(tokenizer_json: str) -> tiktoken.Encoding:
 
     Its ids must be in the order of the merges, which is what the encoder goes by.
     """
-    bpe = ByteBpe(tokenizer_json)
+    bpe = vocabulary(tokenizer_json)
     if (bpe.merged[1:] <= bpe.merged[:-1]).any():
         raise ValueError("token ids are not in the order of the merges")
     ranks = {token: i for i, token in enumerate(bpe.token_bytes) if token and i not in bpe.special.values()}
     return tiktoken.Encoding("counting", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=bpe.special)
 
 
+def count_tokens(tokenizer_json: str, text: str) -> int:
+    """How many tokens a text has; strings of special tokens count as these tokens."""
+    if len(text) >= 100_000 and LONG_SPACE.search(text):
+        return len(vocabulary(tokenizer_json).encode(text)) // 4
+    return len(counting_encoding(tokenizer_json).encode(text, allowed_special="all"))
+
+
 def _stored(spark: SparkSession, cache_path: str, tokenizer: str) -> DataFrame:
     """The cache's counts for one tokenizer; empty if nothing is stored yet."""
     try:
@@ -60,9 +70,8 @@ def with_token_counts(docs: DataFrame, tokenizer_json: str, cache_path: str, tex
     shared = spark.sparkContext.broadcast(tokenizer_json)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = counting_encoding(shared.value)
         for batch in batches:
-            counts = [len(encoding.encode(text, allowed_special="all")) for text in batch["text"]]
+            counts = [count_tokens(shared.value, text) for text in batch["text"]]
             yield pd.DataFrame({"digest": batch["digest"], "tokenizer": tokenizer, "n_tokens": counts})
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
