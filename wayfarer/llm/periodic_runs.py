@@ -15,15 +15,17 @@ two such lists of the same class have no maximal pair and are joined unseen.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LEAST_WORDS = 6
 LEAST_REPEATS = 4
-RUNS = "array<struct<start:long,length:long,period:long>>"
+SEARCHED_ROWS = 500  # rows whose results a worker holds at once
+RUNS = T.ArrayType(T.StructType([T.StructField(part, T.LongType()) for part in ("start", "length", "period")]))
 
 _MIXED = -2  # the class of a list whose occurrences follow different words
 
@@ -135,18 +137,23 @@ def with_periodic_runs(
     for every doubling of its longest repeat.
     """
 
-    @F.pandas_udf(f"{runs_col} {RUNS}, {collapsed_col} string")
-    def search(texts: pd.Series) -> pd.DataFrame:
-        all_runs, collapsed = [], []
-        for text in texts:
-            words = (text or "").encode("utf-8", "replace").split()  # splits at ASCII white space only
-            numbers: dict[bytes, int] = {}
-            sequence = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
-            runs = find_runs(sequence, least_words, least_repeats)
-            all_runs.append([{"start": s, "length": n, "period": p} for s, n, p in runs])
-            collapsed.append(collapse(words, runs).decode())
-        return pd.DataFrame({runs_col: all_runs, collapsed_col: pd.Series(collapsed, dtype=object)})
-
-    others = [F.col(c) for c in docs.columns if c not in (runs_col, collapsed_col)]
-    both = search(F.col(text_col).cast("string")).alias("both")
-    return docs.select(*others, both).select(*[c for c in docs.columns if c not in (runs_col, collapsed_col)], f"both.{runs_col}", f"both.{collapsed_col}")
+    kept = docs.drop(runs_col, collapsed_col)
+    schema = T.StructType(list(kept.schema.fields)).add(runs_col, RUNS).add(collapsed_col, "string")
+    text_at = kept.columns.index(text_col)
+    names, arrow_runs = schema.names, pa.list_(pa.struct([(part, pa.int64()) for part in RUNS.elementType.names]))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SEARCHED_ROWS):
+                part = batch.slice(at, SEARCHED_ROWS)
+                all_runs, collapsed = [], []
+                for text in part.column(text_at).to_pylist():
+                    words = (text or "").encode("utf-8", "replace").split()  # splits at ASCII white space only
+                    numbers: dict[bytes, int] = {}
+                    sequence = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
+                    runs = find_runs(sequence, least_words, least_repeats)
+                    all_runs.append([{"start": s, "length": n, "period": p} for s, n, p in runs])
+                    collapsed.append(collapse(words, runs).decode())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(all_runs, arrow_runs), pa.array(collapsed, pa.string())], names=names)
+
+    return kept.mapInArrow(search, schema)
