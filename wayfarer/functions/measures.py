@@ -26,6 +26,8 @@ def _rings(g):
 
 
 def _shoelace(x, y):
+    # from the first corner on, so that small rings far from the origin keep their digits
+    x, y = x - x[:1], y - y[:1]
     return 0.5 * float(np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1]))
 
 
@@ -56,6 +58,7 @@ def centroid(g):
     if kind in ("Polygon", "MultiPolygon"):
         A = mx = my = 0.0
         for outer, x, y in _rings(g):
+            x, y = x - g["xs"][0], y - g["ys"][0]
             cross = x[:-1] * y[1:] - x[1:] * y[:-1]
             a = 0.5 * cross.sum()
             if a == 0:
@@ -65,7 +68,7 @@ def centroid(g):
             mx += s * float(((x[:-1] + x[1:]) * cross).sum()) / 6
             my += s * float(((y[:-1] + y[1:]) * cross).sum()) / 6
         if A != 0:
-            return mx / A, my / A
+            return g["xs"][0] + mx / A, g["ys"][0] + my / A
     if kind in ("LineString", "MultiLineString", "Polygon", "MultiPolygon"):
         L = mx = my = 0.0
         for _, x, y in _rings(g):

@@ -121,7 +121,7 @@ def join_geometries(
     left_geom: str,
     right: DataFrame,
     right_geom: str,
-    predicate: str = "intersects",
+    predicate: str | None = "intersects",
     cell: float = DEFAULT_CELL,
     levels: int = LEVELS,
 ) -> DataFrame:
@@ -129,7 +129,8 @@ def join_geometries(
 
     Two geometries meet on the grid of the larger one, in every cell both boxes
     cover. A pair is kept only in the cell of the lower-left corner of the boxes'
-    overlap, then tested exactly. Two small geometries never meet on a coarse grid.
+    overlap, then tested exactly; without a ``predicate`` all whose boxes overlap
+    are kept. Two small geometries never meet on a coarse grid.
     """
     lg, rg = F.col(left_geom), F.col(right_geom)
 
@@ -154,4 +155,4 @@ def join_geometries(
     pairs = meet(placed(left, lg, True, False), placed(right, rg, True, True))
     if levels > 1:
         pairs = pairs.unionByName(meet(placed(left, lg, False, True), placed(right, rg, True, False)))
-    return pairs.filter(topology.relate_predicate(lg, rg, predicate))
+    return pairs.filter(topology.relate_predicate(lg, rg, predicate)) if predicate else pairs

@@ -20,7 +20,7 @@ from ..operators import partitions, reshape
 from ..operators import trajectories as traj
 from ..sources import sinks
 from ..sources.tables import read_table, table_path
-from . import cohort, enrichment, movement, network, osm, regions, runs, visits, zones
+from . import cohort, dissolve, enrichment, movement, network, osm, regions, runs, visits, zones
 
 DEFAULT_LOAD_DATE = _dt.date(2019, 3, 1)
 
@@ -373,6 +373,10 @@ def extent_by_group_job(spark, base):
     return zones.extent_by_group(_loaded_zones(spark, base))
 
 
+def dissolve_by_group_job(spark, base):
+    return dissolve.dissolve_by_group(_loaded_zones(spark, base))
+
+
 def convex_hulls_job(spark, base):
     return zones.convex_hulls(_loaded_zones(spark, base))
 
