@@ -178,3 +178,43 @@ s AS (
 SELECT region_q_id, band, sex_id, count(*) AS n_stays, region_q_id NOT IN (-1, 0) AS in_report
 FROM s GROUP BY region_q_id, band, sex_id
 """
+
+
+def comorbidity_network(stays: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every two diagnosis blocks that share a patient, and how much more often than by chance.
+
+    ``relative_risk`` compares the patients with both blocks to what
+    independent blocks would have; ``phi`` is their correlation over patients.
+    """
+    counted = stays.filter(F.col("exit_date").between(F.lit(WINDOW_START), F.lit(WINDOW_END))).select("patient_no", "pri_diag_id").distinct()
+    n = counted.agg(F.count_distinct("patient_no").cast("double").alias("n"))
+    codes = blocks.select("block_id", F.explode("diagnosis_ids").alias("pri_diag_id")).distinct()
+    per_patient = counted.join(codes, "pri_diag_id").groupBy("patient_no").agg(F.array_sort(F.collect_set("block_id")).alias("blocks"))
+    # single blocks are pairs with themselves, so one pass over the patients counts both
+    later = lambda i: F.slice("blocks", i + 1, F.size("blocks"))
+    pairs = F.flatten(F.transform("blocks", lambda a, i: F.transform(later(i), lambda b: F.struct(a.alias("block_a"), b.alias("block_b")))))
+    counts = per_patient.select(F.explode(pairs).alias("p")).groupBy("p.block_a", "p.block_b").agg(F.count(F.lit(1)).alias("n_both"))
+    single = counts.where("block_a = block_b")
+    a, b = (single.select(F.col("block_a").alias(f"block_{s}"), F.col("n_both").alias(f"n_{s}")) for s in "ab")
+    joined = counts.where("block_a < block_b").join(a, "block_a").join(b, "block_b").crossJoin(n)
+    product = F.col("n_a") * F.col("n_b")
+    root = F.sqrt(product * (F.col("n") - F.col("n_a")) * (F.col("n") - F.col("n_b")))
+    return joined.select(
+        "block_a", "block_b", "n_a", "n_b", "n_both",
+        (F.col("n_both") * F.col("n") / product).alias("relative_risk"),
+        F.when(root != 0, (F.col("n_both") * F.col("n") - product) / root).alias("phi"),
+    )
+
+
+COMORBIDITY_NETWORK_SQL = """
+WITH s AS (SELECT patient_no, pri_diag_id FROM stays WHERE exit_date BETWEEN '2014-01-01' AND '2016-12-31'),
+n AS (SELECT count(DISTINCT patient_no)::DOUBLE AS n FROM s),
+h AS (SELECT DISTINCT patient_no, block_id FROM s
+      JOIN (SELECT block_id, unnest(diagnosis_ids) AS code FROM diagnosis_blocks) ON code = pri_diag_id),
+c AS (SELECT block_id, count(*) AS k FROM h GROUP BY block_id),
+p AS (SELECT a.block_id AS block_a, b.block_id AS block_b, count(*) AS n_both
+      FROM h a JOIN h b ON a.patient_no = b.patient_no AND a.block_id < b.block_id GROUP BY ALL)
+SELECT block_a, block_b, a.k AS n_a, b.k AS n_b, n_both, n_both * n / (a.k * b.k) AS relative_risk,
+       (n_both * n - a.k * b.k) / nullif(sqrt(a.k * b.k * (n - a.k) * (n - b.k)), 0) AS phi
+FROM p JOIN c a ON a.block_id = block_a JOIN c b ON b.block_id = block_b, n
+"""

@@ -20,7 +20,8 @@ from ..operators import partitions, reshape
 from ..operators import trajectories as traj
 from ..sources import sinks
 from ..sources.tables import read_table, table_path
-from . import cohort, dissolve, enrichment, movement, network, osm, regions, runs, visits, zones
+from . import cohort, dissolve, enrichment, movement, network, osm, places, reach, reach_cells, regions, runs, visits, zones
+from .dissolve import is_valid_geometry
 
 DEFAULT_LOAD_DATE = _dt.date(2019, 3, 1)
 
@@ -134,6 +135,32 @@ def conform_to_schema_job(spark: SparkSession, base: str) -> DataFrame:
     return reshape.conform_to_schema(_flat(spark, base), target)
 
 
+def recurring_places_job(spark: SparkSession, base: str) -> DataFrame:
+    return places.recurring_places(read_table(spark, base, "trajectories"))
+
+
+def user_encounters_job(spark: SparkSession, base: str) -> DataFrame:
+    return places.user_encounters(_flat(spark, base))
+
+
+def publish_density_grid_job(spark: SparkSession, base: str) -> DataFrame:
+    out = sinks.scratch_dir(spark, "publish_density_grid")
+    places.publish_density_grid(_flat(spark, base), f"{out}/grid", f"{out}/unpublished")
+    return spark.read.parquet(f"{out}/grid")
+
+
+def district_trips_job(spark: SparkSession, base: str) -> DataFrame:
+    loaded = _loaded_zones(spark, base)
+    districts = zones.areal(loaded.where("layer = 'district'")).where(is_valid_geometry("geom"))
+    return places.district_trips(traj.normalise(read_table(spark, base, "trajectories")), districts)
+
+
+def raster_poi_lookup_job(spark: SparkSession, base: str) -> DataFrame:
+    out = sinks.scratch_dir(spark, "raster_poi_lookup")
+    reach_cells.run_cell_lookup(spark, _pois(spark, base), _flat(spark, base), f"{out}/cells", f"{out}/events")
+    return spark.read.parquet(f"{out}/cells")
+
+
 # ----------------------------------------------------------------------- OSM
 
 
@@ -208,6 +235,15 @@ def road_segments_job(spark: SparkSession, base: str) -> DataFrame:
     return network.road_segments(read_table(spark, base, "osm_way"), read_table(spark, base, "osm_node"))
 
 
+def hospital_distance_by_road_job(spark: SparkSession, base: str) -> DataFrame:
+    return reach.hospital_distance_by_road(read_table(spark, base, "osm_way"), read_table(spark, base, "osm_node"))
+
+
+def load_points_job(spark: SparkSession, base: str) -> DataFrame:
+    nodes = read_table(spark, base, "node_snapshot")
+    return osm.load_points(nodes).select("id", "dt", "x_long_wgs84", "y_lat_wgs84", "point")
+
+
 def extract_region_job(spark: SparkSession, base: str) -> DataFrame:
     dumps = {kind: table_path(base, f"osm_{kind}") for kind in ("node", "way", "relation")}
     return regions.run_extract_region(spark, dumps, sinks.scratch_dir(spark, "extract_region"))
@@ -455,3 +491,7 @@ def block_label_job(spark, base):
 
 def age_group_bounds_job(spark, base):
     return cohort.age_group_bounds(_stays(spark, base))
+
+
+def comorbidity_network_job(spark, base):
+    return cohort.comorbidity_network(_stays(spark, base), _blocks(spark, base))

@@ -156,6 +156,12 @@ def placeholder_columns(df: DataFrame, names: list[str], value: str = "1") -> Da
 # ------------------------------------------------------------ node versions etc.
 
 
+def load_points(nodes: DataFrame, x_col: str = "x_long_wgs84", y_col: str = "y_lat_wgs84") -> DataFrame:
+    """``nodes`` with both coordinates as one ``point`` (x, y), null as a whole if either is."""
+    point = F.struct(F.col(x_col).cast("double").alias("x"), F.col(y_col).cast("double").alias("y"))
+    return nodes.withColumn("point", F.when(F.col(x_col).isNotNull() & F.col(y_col).isNotNull(), point))
+
+
 def latest_node_versions(raw: DataFrame) -> DataFrame:
     """One row per node id: greatest version, ties by greatest timestamp.
 
