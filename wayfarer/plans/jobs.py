@@ -20,7 +20,7 @@ from ..operators import partitions, reshape
 from ..operators import trajectories as traj
 from ..sources import sinks
 from ..sources.tables import read_table, table_path
-from . import cohort, dissolve, enrichment, movement, network, osm, places, reach, reach_cells, regions, runs, visits, zones
+from . import cohort, dissolve, enrichment, movement, network, osm, places, reach, reach_cells, recommend, regions, runs, visits, zones
 from .dissolve import is_valid_geometry
 
 DEFAULT_LOAD_DATE = _dt.date(2019, 3, 1)
@@ -85,6 +85,12 @@ def approx_daily_users_job(spark: SparkSession, base: str) -> DataFrame:
     return visits.approx_daily_users(_flat(spark, base))
 
 
+def recommend_pois_job(spark: SparkSession, base: str) -> DataFrame:
+    out = sinks.scratch_dir(spark, "recommend_pois")
+    recommend.run_recommend_pois(spark, enrich_events_flat_job(spark, base), f"{out}/recommendations", f"{out}/report")
+    return spark.read.parquet(f"{out}/recommendations")
+
+
 # -------------------------------------------------------------- trajectories
 
 
