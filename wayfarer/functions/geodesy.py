@@ -1,9 +1,9 @@
 """Distances and offsets on the WGS84 ellipsoid, vectorised with NumPy.
 
 Inverse and direct geodesic problems follow Vincenty (1975), iterated until
-the change falls below 1e-12 radians. Nearly antipodal pairs, where the inverse
-iteration does not converge, fall back to a great-circle estimate on the
-authalic sphere; they do not occur between an event and a POI in its area.
+the change falls below 1e-12 radians. That iteration fails for nearly antipodal
+pairs. Their distance comes from the geodesic's azimuth at the first point: the
+longitude it reaches grows with the azimuth, so halving intervals always finds it.
 """
 
 from __future__ import annotations
@@ -20,9 +20,48 @@ WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
 
 
+# Pairs further apart than this, in radians on the auxiliary sphere, count as nearly antipodal.
+ANTIPODAL = 3.0
+
+
+def _antipodal_distance(beta1: np.ndarray, beta2: np.ndarray, lon12: np.ndarray) -> np.ndarray:
+    """Metres between nearly antipodal points, from their reduced latitudes and longitude difference (0 to pi).
+
+    Along a geodesic both the distance and the longitude are integrals over the
+    arc on the auxiliary sphere (Bessel's equations), here by Gauss's rule.
+    """
+    f = WGS84_F
+    # the first point lies furthest from the equator, to the south
+    swap = np.abs(beta1) < np.abs(beta2)
+    beta1, beta2 = np.where(swap, beta2, beta1), np.where(swap, beta1, beta2)
+    south = np.where(beta1 > 0, -1.0, 1.0)
+    beta1, beta2 = np.minimum(beta1 * south, -1e-150), beta2 * south
+    nodes, weights = np.polynomial.legendre.leggauss(24)
+
+    def reached(azimuth):
+        sin0 = np.sin(azimuth) * np.cos(beta1)
+        k2 = (1 - sin0**2) * (1 / (1 - f) ** 2 - 1)
+        east = np.sqrt(np.maximum((np.cos(azimuth) * np.cos(beta1)) ** 2 + np.cos(beta2) ** 2 - np.cos(beta1) ** 2, 0))
+        north = np.cos(azimuth) * np.cos(beta1)
+        sigma1, sigma2 = np.arctan2(np.sin(beta1), north), np.arctan2(np.sin(beta2), east)
+        omega = np.arctan2(sin0 * np.sin(beta2), east) - np.arctan2(sin0 * np.sin(beta1), north)
+        half = (sigma2 - sigma1) / 2
+        root = np.sqrt(1 + k2[:, None] * np.sin((sigma1 + sigma2)[:, None] / 2 + half[:, None] * nodes) ** 2)
+        lag = half * (((2 - f) / (1 + (1 - f) * root)) @ weights)
+        return omega - f * sin0 * lag, WGS84_B * half * (root @ weights)
+
+    low, high = np.zeros_like(lon12), np.full_like(lon12, np.pi)
+    for _ in range(64):
+        middle = (low + high) / 2
+        short = reached(middle)[0] < lon12
+        low, high = np.where(short, middle, low), np.where(short, high, middle)
+    along_equator = (beta1 > -1e-15) & (lon12 <= (1 - f) * np.pi)
+    return np.where(along_equator, WGS84_A * lon12, reached(high)[1])
+
+
 def vincenty_inverse(lon1, lat1, lon2, lat2, max_iter: int = 200) -> np.ndarray:
     """Metres between points given in degrees; NaN where an input is NaN."""
-    lon1, lat1, lon2, lat2 = (np.asarray(v, dtype=np.float64) for v in (lon1, lat1, lon2, lat2))
+    lon1, lat1, lon2, lat2 = np.broadcast_arrays(*(np.asarray(v, dtype=np.float64) for v in (lon1, lat1, lon2, lat2)))
     a, b, f = WGS84_A, WGS84_B, WGS84_F
     L = np.radians(lon2 - lon1)
     L = (L + np.pi) % (2 * np.pi) - np.pi
@@ -30,7 +69,8 @@ def vincenty_inverse(lon1, lat1, lon2, lat2, max_iter: int = 200) -> np.ndarray:
     U2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
     sinU1, cosU1, sinU2, cosU2 = np.sin(U1), np.cos(U1), np.sin(U2), np.cos(U2)
     lam = L.copy()
-    active = np.ones(L.shape, dtype=bool)
+    far = np.asarray(sinU1 * sinU2 + cosU1 * cosU2 * np.cos(L) < np.cos(ANTIPODAL))
+    active = ~far & np.isfinite(L + U1 + U2)
     sin_sigma = np.zeros_like(L)
     cos_sigma = np.ones_like(L)
     sigma = np.zeros_like(L)
@@ -71,13 +111,9 @@ def vincenty_inverse(lon1, lat1, lon2, lat2, max_iter: int = 200) -> np.ndarray:
             )
         )
         dist = b * A * (sigma - dsig)
-    if active.any():
-        # non-converged (nearly antipodal): great circle on a sphere of mean radius
-        r = (2 * a + b) / 3
-        p1, p2 = np.radians(lat1), np.radians(lat2)
-        h = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(L / 2) ** 2
-        gc = 2 * r * np.arcsin(np.sqrt(np.clip(h, 0, 1)))
-        dist = np.where(active, gc, dist)
+    dist = np.where(np.isnan(L + U1 + U2), np.nan, dist)
+    if far.any():
+        dist[far] = _antipodal_distance(U1[far], U2[far], np.abs(L[far]))
     return dist
 
 

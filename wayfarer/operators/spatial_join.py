@@ -96,13 +96,14 @@ def join_points(
     nothing. ``broadcast_points``: True broadcasts the point side, None checks
     its size first, False leaves the choice to the planner. ``levels`` is the
     number of grids for areas that differ much in size; each point then has a
-    row per grid. Output: all columns of both sides.
+    row for each grid that some area needs. Output: all columns of both sides.
     """
     g = F.col(geom_col)
     left = areas.filter(g.isNotNull() & (F.size(g["xs"]) > 0)).withColumn("_level", box_level(g, cell, levels))
+    used = [r[0] for r in left.select("_level").distinct().collect()] if levels > 1 else [0]
     left = left.withColumn("_cell", F.explode(box_cells(g, level_cell(F.col("_level"), cell, levels))))
     right = points.filter(F.col(x_col).isNotNull() & F.col(y_col).isNotNull())
-    right = right.withColumn("_level", F.explode(F.array(*map(F.lit, range(levels)))) if levels > 1 else F.lit(0))
+    right = right.withColumn("_level", F.explode(F.array(*map(F.lit, used))) if len(used) > 1 else F.lit((used or [0])[0]))
     right = right.withColumn("_cell", point_cell(x_col, y_col, level_cell(F.col("_level"), cell, levels)))
     if broadcast_points is None:
         right, _ = broadcast_if_small(right)

@@ -9,9 +9,9 @@ Three plans answer the same question:
   as above, distances added, and re-nested per event and per user-day. Both
   sides may be large; every step is a shuffle Spark can split.
 * :func:`enrich_trajectories_local` - the POIs are broadcast as a cell-sorted
-  index and each nested row is enriched where it lies, with no shuffle. It only
-  runs when a count shows the POIs under a bound, otherwise it hands over to
-  the merged plan.
+  index and each nested row is enriched where it lies, with no shuffle. Where a
+  count shows more POIs than an index may hold, the same rows come from a join by
+  cell.
 
 An event matches a POI when the POI's point lies in the event's area polygon or
 on its boundary, planar in degrees; null, empty or unparsable areas and POIs

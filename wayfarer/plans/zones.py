@@ -470,6 +470,7 @@ _HULL_POINTS = T.StructType(
 
 
 def _partial_hull(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Hull vertices of one group of points."""
     h = _hull(pdf[["x", "y"]].to_numpy())
     return pd.DataFrame({"layer": pdf["layer"].iloc[0], "x": h[:, 0], "y": h[:, 1]})
 
@@ -495,12 +496,15 @@ def _final_hull(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"layer": [layer], "hull_area": [a], "wkt": ["POLYGON (" + _ring_text(ring[:, 0], ring[:, 1]) + ")"]})
 
 
-def convex_hulls(loaded: DataFrame, cell: float = 0.1) -> DataFrame:
-    """Convex hull of all vertices per layer, in two stages.
+HULL_CELLS = (0.1, 1.6, 25.6)  # degrees
 
-    Vertices are first reduced to partial hulls per (layer, grid cell), so no
-    group ever holds a whole large layer; the final hull per layer only sees
-    the partial hulls' vertices.
+
+def convex_hulls(loaded: DataFrame, cells: tuple[float, ...] = HULL_CELLS) -> DataFrame:
+    """Convex hull of all vertices per layer.
+
+    Vertices are reduced to partial hulls per grid cell, these to hulls per wider
+    cell and so on, so the last group of a layer holds the hulls of a few dozen
+    cells, however large the layer.
     """
     g = F.col("geom")
     used = loaded.filter(F.size(g["xs"]) > 0)
@@ -508,9 +512,9 @@ def convex_hulls(loaded: DataFrame, cell: float = 0.1) -> DataFrame:
     pts = used.select("layer", F.explode(F.arrays_zip(g["xs"].alias("x"), g["ys"].alias("y"))).alias("p")).select(
         "layer", F.col("p.x").alias("x"), F.col("p.y").alias("y")
     )
-    pts = pts.withColumn("_cell", sj.point_cell("x", "y", cell))
-    partial = pts.groupBy("layer", "_cell").applyInPandas(lambda pdf: _partial_hull(pdf), _HULL_POINTS)
-    final = partial.groupBy("layer").applyInPandas(_final_hull, _HULL_OUT)
+    for width in cells:
+        pts = pts.groupBy("layer", sj.point_cell("x", "y", width).alias("_cell")).applyInPandas(_partial_hull, _HULL_POINTS)
+    final = pts.groupBy("layer").applyInPandas(_final_hull, _HULL_OUT)
     return counts.join(final, "layer").select("layer", "n_zones", "hull_area", "wkt")
 
 
