@@ -34,7 +34,7 @@ def sha(data):
 @pytest.mark.parametrize("text", [SPACES, NUMBERS, LETTERS], ids=["spaces", "numbers", "letters"])
 def test_tokens_of_very_long_texts(text):
     began = time.time()
-    n = token_counts.count_tokens(queries.tokenizer_json(), text)
+    n = token_counts.token_counter(queries.tokenizer_json())(text)
     assert n == len(ByteBpe(queries.tokenizer_json()).encode(text)) // 4 and time.time() - began < 60
 
 

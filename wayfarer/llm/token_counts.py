@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -40,11 +40,16 @@ def counting_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("counting", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=bpe.special)
 
 
-def count_tokens(tokenizer_json: str, text: str) -> int:
-    """How many tokens a text has; strings of special tokens count as these tokens."""
-    if len(text) >= 100_000 and LONG_SPACE.search(text):
-        return len(vocabulary(tokenizer_json).encode(text)) // 4
-    return len(counting_encoding(tokenizer_json).encode(text, allowed_special="all"))
+def token_counter(tokenizer_json: str) -> Callable[[str], int]:
+    """A function that counts a text's tokens; strings of special tokens count as these tokens."""
+    encoding, bpe = counting_encoding(tokenizer_json), vocabulary(tokenizer_json)
+
+    def count(text: str) -> int:
+        if len(text) >= 100_000 and LONG_SPACE.search(text):
+            return len(bpe.encode(text)) // 4
+        return len(encoding.encode(text, allowed_special="all"))
+
+    return count
 
 
 def _stored(spark: SparkSession, cache_path: str, tokenizer: str) -> DataFrame:
@@ -70,8 +75,9 @@ def with_token_counts(docs: DataFrame, tokenizer_json: str, cache_path: str, tex
     shared = spark.sparkContext.broadcast(tokenizer_json)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n_tokens = token_counter(shared.value)
         for batch in batches:
-            counts = [count_tokens(shared.value, text) for text in batch["text"]]
+            counts = [n_tokens(text) for text in batch["text"]]
             yield pd.DataFrame({"digest": batch["digest"], "tokenizer": tokenizer, "n_tokens": counts})
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
