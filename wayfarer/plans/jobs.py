@@ -141,6 +141,10 @@ def conform_to_schema_job(spark: SparkSession, base: str) -> DataFrame:
     return reshape.conform_to_schema(_flat(spark, base), target)
 
 
+def drop_impossible_jumps_job(spark: SparkSession, base: str) -> DataFrame:
+    return movement.drop_impossible_jumps(traj.normalise(read_table(spark, base, "trajectories")))
+
+
 def recurring_places_job(spark: SparkSession, base: str) -> DataFrame:
     return places.recurring_places(read_table(spark, base, "trajectories"))
 
@@ -475,6 +479,7 @@ def _blocks(spark, base):
 
 def cohort_crosstab_report_job(spark, base, block_id: int = 32):
     report = cohort.cohort_crosstab(_stays(spark, base), read_table(spark, base, "care_regions"), _blocks(spark, base), block_id)
+    report = sinks.cut_lineage(spark, report, "cohort-crosstab")
     cohort.write_crosstab(report, _blocks(spark, base), block_id, sinks.scratch_dir(spark, "cohort_report"))
     return report
 
