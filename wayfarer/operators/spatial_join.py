@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as geo
 from ..functions import topology
+from ..sources.sinks import cut_lineage
 
 DEFAULT_CELL = 0.01  # degrees, about 1 km: an event area covers a handful of cells
 BROADCAST_MAX_ROWS = 2_000_000
@@ -100,7 +101,11 @@ def join_points(
     """
     g = F.col(geom_col)
     left = areas.filter(g.isNotNull() & (F.size(g["xs"]) > 0)).withColumn("_level", box_level(g, cell, levels))
-    used = [r[0] for r in left.select("_level").distinct().collect()] if levels > 1 else [0]
+    used = [0]
+    if levels > 1:
+        # written once, so that geometries aren't read from their source twice and Spark knows their size
+        left = cut_lineage(areas.sparkSession, left, "spatial-join-areas")
+        used = [r[0] for r in left.select("_level").distinct().collect()]
     left = left.withColumn("_cell", F.explode(box_cells(g, level_cell(F.col("_level"), cell, levels))))
     right = points.filter(F.col(x_col).isNotNull() & F.col(y_col).isNotNull())
     right = right.withColumn("_level", F.explode(F.array(*map(F.lit, used))) if len(used) > 1 else F.lit((used or [0])[0]))
