@@ -20,7 +20,7 @@ from ..operators import partitions, reshape
 from ..operators import trajectories as traj
 from ..sources import sinks
 from ..sources.tables import read_table, table_path
-from . import cohort, dissolve, enrichment, movement, network, osm, places, reach, reach_cells, recommend, regions, runs, visits, zones
+from . import cohort, dissolve, enrichment, movement, network, osm, places, reach, reach_cells, recommend, refresh, regions, runs, visits, zones
 from .dissolve import is_valid_geometry
 
 DEFAULT_LOAD_DATE = _dt.date(2019, 3, 1)
@@ -45,6 +45,15 @@ def enrich_events_flat_job(spark: SparkSession, base: str) -> DataFrame:
     return enrichment.enrich_events_flat(_flat(spark, base), _pois(spark, base))
 
 
+def refresh_enrichment_job(spark: SparkSession, base: str) -> DataFrame:
+    """The enrichment at the last snapshot but one, refreshed to the last one; returns the report of changed POIs."""
+    table = sinks.scratch_dir(spark, "refresh_enrichment")
+    dts = [r.dt for r in read_table(spark, base, "node_snapshot").where("dt is not null").select("dt").distinct().orderBy(F.desc("dt")).limit(2).collect()]
+    for dt in reversed(dts):
+        refresh.refresh_enrichment(spark, _flat(spark, base), osm.pois_of_latest(spark, table_path(base, "node_snapshot"), dt), table, dt)
+    return refresh.changed_pois(spark, table, dts[-1], dts[0])
+
+
 def enrich_trajectories_merged_job(spark: SparkSession, base: str) -> DataFrame:
     return enrichment.enrich_trajectories_merged(read_table(spark, base, "trajectories"), _pois(spark, base))
 

@@ -76,6 +76,13 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/wayfarer/{job}/{uuid.uuid4().hex}"
 
 
+def finished_parts(spark: SparkSession, path: str, key: str) -> list[str]:
+    """The values of the ``key=value`` folders below ``path`` that were written to their end, in order of their text."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{key}=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(mark.getPath().getParent().getName().split("=", 1)[1] for mark in found or [])
+
+
 def cut_lineage(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Writes ``df`` to a scratch table and reads it back, cutting its lineage."""
     path = scratch_dir(spark, job)
