@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions import codecs
 from wayfarer.operators import trajectories as traj
-from wayfarer.plans import enrichment, osm, visits
+from wayfarer.plans import benchmark, enrichment, osm, visits
 from wayfarer.sources.tables import read_table, table_path
 
 
@@ -128,3 +128,14 @@ def test_local_enrichment_is_the_same_beyond_the_broadcast_bound(spark, sf001):
     assert rows(enrichment.enrich_trajectories_local(spark, trajectories, pois)) == rows(
         enrichment.enrich_trajectories_local(spark, trajectories, pois, max_pois=1)
     )
+
+
+def test_benchmark_logs_every_run(spark, sf001, tmp_path):
+    trajectories = read_table(spark, sf001, "trajectories").limit(5)
+    pois = osm.pois_of_latest(spark, table_path(sf001, "node_snapshot"))
+    for i in (1, 2):
+        rows = benchmark.benchmark_enrichment(spark, trajectories, pois, str(tmp_path / f"work{i}"), str(tmp_path / "log"), n_runs=1).collect()
+        assert len({r.method for r in rows}) == len(rows) == 3 and len({r.n_matches for r in rows}) == 1
+        assert all(r.seconds > 0 for r in rows)
+        assert spark.read.parquet(str(tmp_path / "log")).count() == 3 * i
+    assert spark.read.parquet(str(tmp_path / "work2" / "summary")).count() == 3

@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SHUFFLED_PARTITION_BYTES = 64 << 20  # what Spark merges small shuffle partitions up to by default
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition when a scan yields fewer partitions than cores.
+    """Round-robin repartition when a table has fewer partitions than cores.
 
     A table stored as one row group is read by a single task, which would then
     run every Python batch alone. Large inputs already have a split per file
-    block and are returned unchanged, so no shuffle is added at scale.
+    block and are returned unchanged, so no shuffle is added at scale. The
+    partitions of a shuffled table are known only once the shuffle has run, so they
+    are reckoned from its estimated size.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    planned = df._jdf.queryExecution()
+    if "Exchange" in planned.executedPlan().toString():
+        partitions = int(planned.optimizedPlan().stats().sizeInBytes()) // SHUFFLED_PARTITION_BYTES
+    else:
+        partitions = df.rdd.getNumPartitions()
+    return df.repartition(target) if partitions < target else df

@@ -99,56 +99,43 @@ def _match_struct() -> F.Column:
     )
 
 
-def event_matches(flat: DataFrame, pois: DataFrame, key: list[str], cell: float = sj.DEFAULT_CELL, broadcast=None):
-    """Pairs of flat events and POIs with the geodesic distance event -> POI."""
-    pairs = area_pairs(flat, pois, cell, broadcast)
-    return pairs.withColumn(
-        "distance_to_poi", geodesic_distance("x_long", "y_lat", "osm_x_long_wgs84", "osm_y_lat_wgs84")
-    )
-
-
-def enrich_trajectories_merged(trajectories: DataFrame, pois: DataFrame, cell: float = sj.DEFAULT_CELL, broadcast=None):
+def enrich_trajectories_merged(trajectories: DataFrame, pois: DataFrame, cell: float = sj.DEFAULT_CELL):
     """Method (2): un-nest, join, add distances, re-nest by user-day.
 
     Repeated user-days are merged and events sorted first, so an event is
-    identified by (ide, periods, position). The plan is one branch: events are
-    left-joined to their candidate POIs (unmatched events and empty days
-    survive), then gathered per event and per day by two aggregates that share
-    a single (ide, periods) shuffle. Every event keeps its place and gets
-    ``matched_pois`` ordered by POI id, ``[]`` when none.
+    identified by (ide, periods, position). Every event keeps its place and gets
+    ``matched_pois`` ordered by POI id, ``[]`` when none. User-days without a user
+    or day are kept, but nothing is matched to their events.
     """
     return _enrich_nested(traj.normalise(trajectories), pois, cell, ["ide", "periods"])
 
 
 def _enrich_nested(nested: DataFrame, pois: DataFrame, cell: float, key: list[str]) -> DataFrame:
-    """Un-nests rows identified by ``key``, joins their events to the POIs and nests them again in place."""
+    """Adds the matched POIs to the events of rows that ``key`` identifies.
+
+    The events are un-nested for the join only. What is shuffled back is each
+    event's place and its matches; two aggregates that share one shuffle put them in
+    the order of the events, and they are attached to the rows as they were.
+    """
     from . import visits
 
-    flat = nested.select(*key, F.posexplode_outer("events").alias("pos", "_e")).select(
-        *key, "pos", *[F.col("_e")[f].alias(f) for f in traj.EVENT_FIELDS]
-    )
-    cand = visits.event_poi_candidates(flat, pois, cell)
-    cand = cand.withColumn(
+    flat = nested.select(*key, F.posexplode("events").alias("pos", "_e")).select(*key, "pos", "_e.x_long", "_e.y_lat", "_e.area")
+    cand = visits.event_poi_candidates(flat, pois, cell).withColumn(
         "distance_to_poi",
         F.when(F.col("_hit"), geodesic_distance("x_long", "y_lat", "osm_x_long_wgs84", "osm_y_lat_wgs84")),
     )
-    event = F.struct(*[F.col(f) for f in traj.EVENT_FIELDS])
     per_event = (
-        cand.repartition(*key)
+        cand.select(*key, "pos", F.when(F.col("_hit"), _match_struct()).alias("match"))
+        .repartition(*key)
         .groupBy(*key, "pos")
-        .agg(
-            F.first(event).alias("e"),
-            F.array_sort(F.collect_list(F.when(F.col("_hit"), _match_struct()))).alias("m"),
-        )
-    )
-    per_day = per_event.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "e", "m")))).alias("_evs")
-    )
-    events = F.transform(
-        F.col("_evs"),
-        lambda x: F.struct(*[x["e"][f].alias(f) for f in traj.EVENT_FIELDS], x["m"].alias("matched_pois")),
+        .agg(F.array_sort(F.collect_list("match")).alias("matched_pois"))
     )
-    return per_day.select(*key, events.alias("events"))
+    found = per_event.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("pos", "matched_pois"))).alias("_found"))
+    none = F.array().cast(T.ArrayType(_match_type()))
+    event = lambda e, m: F.struct(*[e[f].alias(f) for f in traj.EVENT_FIELDS], F.coalesce(m["matched_pois"], none).alias("matched_pois"))
+    # rows without events have no entry to attach
+    places = F.coalesce("_found", F.array().cast(found.schema["_found"].dataType))
+    return nested.join(found, key, "left").withColumn("events", F.zip_with("events", places, event)).drop("_found")
 
 
 def _match_type() -> T.StructType:
@@ -278,11 +265,9 @@ def enrich_trajectories_local(
     """
     bc = broadcast_poi_index(spark, pois, cell, max_pois)
     if bc is None:
-        others = [c for c in trajectories.columns if c != "events"]
-        rows = trajectories.withColumns({"_row": F.monotonically_increasing_id(), "_no_list": F.col("events").isNull()})
-        found = _enrich_nested(rows, pois, cell, ["_row", "_no_list", *others])
-        events = F.when(~F.col("_no_list"), F.col("events")).alias("events")
-        return found.select(*[events if c == "events" else c for c in trajectories.columns])
+        # written once, so that a row has the same id wherever it is read
+        rows = sinks.cut_lineage(spark, trajectories.withColumn("_row", F.monotonically_increasing_id()), "enrich-trajectories")
+        return _enrich_nested(rows, pois, cell, ["_row"]).select(*trajectories.columns)
     event_type = T.StructType(
         [f for f in trajectories.schema["events"].dataType.elementType.fields]
         + [T.StructField("matched_pois", T.ArrayType(_match_type()))]

@@ -20,7 +20,7 @@ from ..operators import partitions, reshape
 from ..operators import trajectories as traj
 from ..sources import sinks
 from ..sources.tables import read_table, table_path
-from . import cohort, dissolve, enrichment, movement, network, osm, places, reach, reach_cells, recommend, refresh, regions, runs, visits, zones
+from . import benchmark, cohort, dissolve, enrichment, movement, network, osm, places, reach, reach_cells, recommend, refresh, regions, runs, visits, zones
 from .dissolve import is_valid_geometry
 
 DEFAULT_LOAD_DATE = _dt.date(2019, 3, 1)
@@ -45,6 +45,11 @@ def enrich_events_flat_job(spark: SparkSession, base: str) -> DataFrame:
     return enrichment.enrich_events_flat(_flat(spark, base), _pois(spark, base))
 
 
+def benchmark_enrichment_job(spark: SparkSession, base: str) -> DataFrame:
+    out = sinks.scratch_dir(spark, "benchmark_enrichment")
+    return benchmark.benchmark_enrichment(spark, read_table(spark, base, "trajectories"), _pois(spark, base), f"{out}/work", f"{out}/log")
+
+
 def refresh_enrichment_job(spark: SparkSession, base: str) -> DataFrame:
     """The enrichment at the last snapshot but one, refreshed to the last one; returns the report of changed POIs."""
     table = sinks.scratch_dir(spark, "refresh_enrichment")

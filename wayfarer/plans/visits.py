@@ -82,8 +82,8 @@ def nearest_poi_per_event(events: DataFrame, pois: DataFrame, cell: float = sj.D
 
 def user_day_poi_summary(trajectories: DataFrame, pois: DataFrame, cell: float = sj.DEFAULT_CELL) -> DataFrame:
     """Per user-day: events, events with a POI in their area, nearest match in metres."""
-    norm = traj.normalise(trajectories)
-    flat = norm.select("ide", "periods", F.posexplode("events").alias("pos", "_e")).select(
+    # a day without events keeps one row, which has no place
+    flat = traj.normalise(trajectories).select("ide", "periods", F.posexplode_outer("events").alias("pos", "_e")).select(
         "ide", "periods", "pos", "_e.x_long", "_e.y_lat", "_e.area"
     )
     cand = event_poi_candidates(flat, pois, cell)
@@ -95,16 +95,8 @@ def user_day_poi_summary(trajectories: DataFrame, pois: DataFrame, cell: float =
         .groupBy("ide", "periods", "pos")
         .agg(F.max(F.col("_hit").cast("int")).alias("_m"), F.min("_d").alias("_d"))
     )
-    per_day = per_event.groupBy("ide", "periods").agg(
-        F.count(F.lit(1)).alias("n_events"), F.sum("_m").cast("long").alias("n_matched"), F.min("_d").alias("nearest_m")
-    )
-    days = norm.select("ide", "periods")
-    return days.join(per_day, ["ide", "periods"], "left").select(
-        "ide",
-        "periods",
-        F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
-        F.coalesce("n_matched", F.lit(0)).cast("long").alias("n_matched"),
-        "nearest_m",
+    return per_event.groupBy("ide", "periods").agg(
+        F.count("pos").alias("n_events"), F.sum("_m").cast("long").alias("n_matched"), F.min("_d").alias("nearest_m")
     )
 
 
