@@ -141,9 +141,12 @@ def test_token_ids_equal_the_library(spark, odd_texts, tmp_path):
     assert spark.read.parquet(str(tmp_path / "cache")).count() == len({t or "" for _, t in odd_texts})
 
 
-def test_contamination_equals_brute_force(spark, odd_texts):
+@pytest.mark.parametrize("block", [contamination.BLOCK_FINGERPRINTS, 8])
+def test_contamination_equals_brute_force(spark, odd_texts, monkeypatch, block):
+    monkeypatch.setattr(contamination, "BLOCK_FINGERPRINTS", block)
     rng = random.Random(8)
     items = [(i, prose(rng, n)) for i, n in enumerate([40, 13, 14, 12, 5, 1, 0])] + [(50, None)]
+    items += [(60 + i, items[0][1]) for i in range(5)]  # a passage that several items share
     texts = list(odd_texts)
     for i in range(80):
         words = items[rng.randrange(5)][1].split()

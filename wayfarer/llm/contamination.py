@@ -104,9 +104,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     repeat an id each have a row. Other columns are ignored.
     """
     spark = docs.sparkSession
-    items = cut_lineage(spark, benchmark_fingerprints(benchmark, item_col, item_text_col), "benchmark-fingerprints")
+    items = cut_lineage(spark, benchmark_fingerprints(benchmark, item_col, item_text_col).drop("at").distinct(), "benchmark-fingerprints")
     spans = sorted({SPAN, *(r.span for r in items.select("span").distinct().collect())})
-    # beyond the size that may be broadcast, the benchmark is joined block by block
+    # beyond the size that may be broadcast, the benchmark is joined block by block; a passage that
+    # very many items share is dealt out over the blocks, so that none outgrows its size
     blocks = max(1, -(-items.count() // BLOCK_FINGERPRINTS))
 
     def entries(words: Column) -> Column:
@@ -119,7 +120,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.select("row", "id", F.inline(let(word_hashes(F.col("text")), entries)))
     for block in range(blocks):
-        part = items.where(F.pmod("print", F.lit(blocks)) == block).select(
+        part = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).select(
             "item_id", "span", "print", F.col("before").alias("item_before"), F.col("after").alias("item_after")
         )
         left, right = _common_start(F.col("before"), F.col("item_before")), _common_start(F.col("after"), F.col("item_after"))
