@@ -2,10 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from wayfarer.functions import codecs, topology
 from wayfarer.operators import point_index as pi
+from wayfarer.operators.partitioning import spread
 from wayfarer.plans import enrichment, visits
 
 # areas made up for the test: a hole, a notch, two parts, a line, a point, broken and empty texts
@@ -66,3 +68,31 @@ def test_users_count_once_for_each_poi(spark):
     events, pois = _events_and_pois(spark)
     assert sorted(map(tuple, visits.approx_poi_visitors(events, pois).collect())) == [(3, 4, 2), (7, 4, 2)]
     assert [(r.osm_id, r.n_users) for r in visits.top_pois_by_visitors(events, pois).orderBy("rank").collect()] == [(3, 2), (7, 2)]
+
+
+def test_rows_of_one_row_group_are_dealt_to_all_cores(spark, tmp_path):
+    table = pa.table({"n": np.arange(100_000), "text": [str(n) * 20 for n in range(100_000)]})
+    pq.write_table(table, tmp_path / "one.parquet", row_group_size=len(table), compression="none")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        rows = spark.read.parquet(str(tmp_path / "one.parquet"))
+        assert rows.rdd.getNumPartitions() > 8
+        sizes = [r["count"] for r in spread(rows).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(sizes) >= 8 and max(sizes) < len(table) / 4
+
+
+def test_discs_decide_nothing_near_an_edge():
+    # made-up polygons with 5 to 40 corners on a circle, some of them with a notch to the middle
+    rng = np.random.default_rng(3)
+    x, y = rng.random((2, 3000))
+    index = pi.PointIndex(pa.table({"x": x, "y": y}), "x", "y", cell=0.1)
+    areas = []
+    for corners in range(5, 41):
+        angles, far = np.linspace(0, 2 * np.pi, corners, endpoint=False), np.full(corners, 0.4)
+        far[: corners % 3] = 0.01
+        ring = [f"{0.5 + r * np.cos(a):.6f} {0.5 + r * np.sin(a):.6f}" for a, r in zip(angles, far)]
+        areas.append(f"POLYGON (({', '.join([*ring, ring[0]])}))")
+    found = [part for _, counts, at in index.covered_by(areas) for part in np.split(at, np.cumsum(counts)[:-1])]
+    assert [f.tolist() for f in found] == [_every_pair(a, x, y) for a in areas]

@@ -83,6 +83,8 @@ class PointIndex:
         # an edge joins two successive vertices of a ring
         edges = np.setdiff1d(np.arange(len(vertices) - 1), ends - 1)
         edge_owner = np.repeat(owner, lengths)[edges]
+        middle = (boxes[:, :2] + boxes[:, 2:]) / 2
+        free, far, whole = _discs(vertices[edges], vertices[edges + 1], np.searchsorted(filled, edge_owner), middle)
         low = 0
         while low < len(areas):
             high = max(low + 1, int(np.searchsorted(read, (read[low - 1] if low else 0) + most, "right")))
@@ -90,9 +92,13 @@ class PointIndex:
             found, of = _ranges(start[here], length[here]), np.repeat(box[here], length[here])
             px, py = self.x[found], self.y[found]
             inside = (px >= boxes[of, 0]) & (py >= boxes[of, 1]) & (px <= boxes[of, 2]) & (py <= boxes[of, 3])
-            found, of, px, py = found[inside], filled[of[inside]], px[inside], py[inside]
+            found, of, px, py = found[inside], of[inside], px[inside], py[inside]
+            # only points between the two discs need a look at the edges
+            gap = (px - middle[of, 0]) ** 2 + (py - middle[of, 1]) ** 2
+            near = gap < free[of]
+            hit, of, between = near & whole[of], filled[of], np.nonzero(~near & ~(gap > far[of]))[0]
             its = slice(*np.searchsorted(edge_owner, [low, high]))
-            hit = _in_rings(vertices[edges[its]], vertices[edges[its] + 1], edge_owner[its], px, py, of)
+            hit[between] = _in_rings(vertices[edges[its]], vertices[edges[its] + 1], edge_owner[its], px[between], py[between], of[between])
             for other in range(low, high):
                 kind, paths = shapes[other]
                 if paths and kind not in ("Polygon", "MultiPolygon"):
@@ -100,7 +106,7 @@ class PointIndex:
                     own = np.nonzero(of == other)[0]
                     hit[own] = topology.Shape(kind, xs, ys, np.cumsum([len(p) for p in paths]).tolist()).locate(px[own], py[own]) != "E"
             at, of = self.at[found[hit]], of[hit]
-            yield low, np.bincount(of - low, minlength=high - low), at[np.lexsort((at, of))]
+            yield low, np.bincount(of - low, minlength=high - low), np.sort(of * len(self.rows) + at) % max(len(self.rows), 1)
             low = high
 
 
@@ -120,6 +126,20 @@ def _ranges(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
 
 
+def _discs(start: np.ndarray, end: np.ndarray, edge_of: np.ndarray, middle: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Around the ``middle`` of each area, the squared radius of a disc that no edge enters and of one that no edge
+    leaves, and whether the first disc lies inside the area. Both leave a margin for rounding.
+    """
+    along, to = end - start, middle[edge_of] - start
+    length = (along**2).sum(1)
+    at = np.clip((to * along).sum(1) / np.where(length > 0, length, 1), 0, 1)[:, None]
+    free, far = np.full(len(middle), np.inf), np.zeros(len(middle))
+    np.minimum.at(free, edge_of, ((to - at * along) ** 2).sum(1))
+    np.maximum.at(far, edge_of, np.maximum((to**2).sum(1), ((middle[edge_of] - end) ** 2).sum(1)))
+    whole = _in_rings(start, end, edge_of, *middle.T, np.arange(len(middle)))
+    return free * (1 - 1e-6), far * (1 + 1e-6), whole
+
+
 def _in_rings(start: np.ndarray, end: np.ndarray, edge_of: np.ndarray, px: np.ndarray, py: np.ndarray, of: np.ndarray) -> np.ndarray:
     """Whether each point lies inside its area by the even-odd rule over the area's edges, or on one of them."""
     # complex numbers sort by area first and then by height
@@ -186,7 +206,7 @@ def new_points(areas: DataFrame, by: list[str], wkt: str, index) -> DataFrame:
     A group has several rows, and a point is new in one of them. Groups are dealt to the
     tasks, and each is read as one run of areas; a task remembers per point only the last group that had it.
     """
-    sorted_areas = spread(areas.select(*by, wkt)).repartition(*by).sortWithinPartitions(*by)
+    sorted_areas = areas.select(*by, wkt).repartition(*by).sortWithinPartitions(*by)
     schema = T.StructType([*sorted_areas.select(*by).schema.fields, *T.StructType.fromDDL("_points array<struct<at int, is_new boolean>>").fields])
 
     def run(batches):
