@@ -51,3 +51,16 @@ def test_pois_that_come_back_and_snapshots_without_matches(spark, tmp_path):
     assert [tuple(r) for r in refresh.changed_pois(spark, table, "2020-01-02", "2020-01-03").collect()] == [(7, "removed", 1, 0)]
     # POI 7 was away in between, so its rows are stored anew though they are the same
     assert [tuple(r) for r in refresh.changed_pois(spark, table, "2020-01-03", "2020-01-04").collect()] == [(7, "added", 0, 1)]
+
+
+def test_an_event_is_stored_once_for_all_its_pois(spark, tmp_path):
+    # made-up event with 50 POIs in its area
+    events = spark.sql(
+        "select 1L ide, date'2020-01-01' periods, timestamp'2020-01-01 10:00:00' event_time, 1d x_long, 1d y_lat, "
+        "'POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))' area"
+    )
+    pois = spark.range(50).select("id", F.lit(1.0).alias("x_long_wgs84"), F.lit(1.0).alias("y_lat_wgs84"), *[F.lit("a").alias(c) for c in osm.POI_ATTRIBUTES])
+    table = str(tmp_path / "enriched")
+    refresh.refresh_enrichment(spark, events, pois, table, "2020-01-01")
+    assert spark.read.parquet(f"{table}/matches").count() == 1
+    assert _rows(refresh.stored_enrichment(spark, table)) == _rows(enrichment.enrich_events_flat(events, pois))

@@ -2,12 +2,13 @@
 
 The table is a folder of two parts, and neither is ever rewritten:
 
-* ``matches/since=<dt>`` - enriched event rows, stored with the snapshot since
-  which their POI has been as it is there;
-* ``pois/dt=<dt>`` - the ids of a snapshot's POIs, each with its ``since``.
+* ``matches/since=<dt>`` - events with the ids of POIs in their area, stored with the
+  snapshot since which these POIs have been as they are there;
+* ``pois/dt=<dt>`` - a snapshot's POIs, each with its ``since``.
 
-The enrichment at a snapshot is the rows whose POI is listed there with the same
-``since``. A refresh therefore matches the events with new and changed POIs only;
+An event has very many POIs in a dense town, so neither its area nor their attributes
+are stored for each pair; the rows of the enrichment are put together when it is read.
+At a snapshot it has the pairs whose POI is listed there with the same ``since``. A refresh therefore matches the events with new and changed POIs only;
 the rows of all others stay where they are. The list of POIs is written last and
 makes the new state valid, so a refresh that failed half way is simply repeated.
 """
@@ -34,9 +35,10 @@ def _listed(spark: SparkSession, table_path: str, dt: str) -> DataFrame:
 
 
 def _matches(spark: SparkSession, table_path: str) -> DataFrame:
-    """All rows stored so far, those of outdated POIs included."""
+    """All pairs stored so far, those of outdated POIs included: the event columns, ``since`` and ``osm_id``."""
     schema = spark.read.parquet(f"{table_path}/columns").schema
-    return spark.read.schema(schema).parquet(f"{table_path}/matches")
+    stored = spark.read.schema(schema).parquet(f"{table_path}/matches")
+    return stored.select(*enrichment.EVENT_COLUMNS, "since", F.explode("poi_ids").alias("osm_id"))
 
 
 def refresh_enrichment(spark: SparkSession, events: DataFrame, pois: DataFrame, table_path: str, dt) -> bool:
@@ -60,10 +62,11 @@ def refresh_enrichment(spark: SparkSession, events: DataFrame, pois: DataFrame,
             same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
         since = F.when(same, F.col("old_since")).otherwise(since)
     listed = sinks.cut_lineage(spark, pois.select(*POI_COLUMNS, since.alias("since")), "refresh-enrichment")
-    found = enrichment.enrich_events_flat(events, listed.where(F.col("since") == dt).drop("since"))
+    found = enrichment.events_with_poi_ids(events, listed.where(F.col("since") == dt).drop("since")).where(F.size("poi_ids") > 0)
     if not states:
         found.withColumn("since", F.lit(dt)).limit(0).write.mode("overwrite").parquet(f"{table_path}/columns")
-    sinks.write_table(found, f"{table_path}/matches/since={dt}")
+    # gzip takes longer over the many ids than finding them
+    sinks.write_table(found, f"{table_path}/matches/since={dt}", compression="zstd")
     listed.write.mode("overwrite").parquet(f"{table_path}/pois/dt={dt}")
     return True
 
@@ -71,9 +74,9 @@ def refresh_enrichment(spark: SparkSession, events: DataFrame, pois: DataFrame,
 def stored_enrichment(spark: SparkSession, table_path: str, dt=None) -> DataFrame:
     """The enriched events at snapshot ``dt``, by default the last one stored."""
     dt = str(dt or stored_snapshots(spark, table_path)[-1])
-    valid, _ = sj.broadcast_if_small(_listed(spark, table_path, dt).select(F.col("id").alias("osm_id"), "since"))
-    rows = _matches(spark, table_path).join(valid, ["osm_id", "since"], "left_semi")
-    return rows.select(*enrichment.EVENT_COLUMNS, "osm_id", "osm_x_long_wgs84", "osm_y_lat_wgs84", *osm.POI_ATTRIBUTES)
+    valid, _ = sj.broadcast_if_small(enrichment.prefixed_pois(_listed(spark, table_path, dt)))
+    place = [F.col(c).cast("double").alias(c) for c in ("osm_x_long_wgs84", "osm_y_lat_wgs84")]
+    return _matches(spark, table_path).join(valid, ["osm_id", "since"]).select(*enrichment.EVENT_COLUMNS, "osm_id", *place, *osm.POI_ATTRIBUTES)
 
 
 def changed_pois(spark: SparkSession, table_path: str, old_dt, new_dt) -> DataFrame:
