@@ -46,3 +46,18 @@ def test_a_continent_takes_few_cells(spark):
     level = sj.box_level(g, sj.DEFAULT_CELL, sj.LEVELS)
     cells = F.size(sj.box_cells(g, sj.level_cell(level, sj.DEFAULT_CELL, sj.LEVELS)))
     assert _shapes(spark, _boxes(60, 5), "a").agg(F.max(cells)).first()[0] <= 81
+
+
+def test_points_of_one_row_group_are_tested_by_all_cores(spark, tmp_path):
+    spark.range(20_000).selectExpr("id", "0.5D + id % 7 x", "0.5D y").coalesce(1).write.parquet(str(tmp_path / "points"))
+    square = spark.sql("select 'POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))' wkt").select(geo.wkt_geometry("wkt").alias("geom"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        points = spark.read.parquet(str(tmp_path / "points"))
+        found = sj.join_points(F.broadcast(square), "geom", points, "x", "y", broadcast_points=False, cell=1.0)
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sum(sizes) == 2858 and max(sizes) < 1000
