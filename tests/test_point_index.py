@@ -60,8 +60,12 @@ def test_geometries_are_not_copied_for_each_pair(spark):
 def test_no_poi_attributes_are_shuffled_back_to_trajectories(spark):
     events, pois = _events_and_pois(spark)
     nested = events.groupBy("ide", "periods").agg(F.collect_list(F.struct("event_time", "x_long", "y_lat", "area")).alias("events"))
-    plan = enrichment.enrich_trajectories_merged(nested, pois)._jdf.queryExecution().optimizedPlan().toString()
-    assert "collect_list" in plan and "cuisine" not in plan.split("MapInArrow", 2)[2]
+    enriched = enrichment.enrich_trajectories_merged(nested.repartition(3), pois)
+    plan = enriched._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" in plan and "cuisine" not in plan.split("MapGroupsInArrow", 1)[1]
+    # the trajectories are shuffled to bring each user-day together, and nothing after that
+    above = enriched._jdf.queryExecution().executedPlan().toString().split("collect_list", 1)[0]
+    assert "MapGroupsInArrow" in above and "Exchange" not in above and "Join" not in above
 
 
 def test_users_count_once_for_each_poi(spark):
