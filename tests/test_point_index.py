@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions import codecs, topology
 from wayfarer.operators import point_index as pi
+from wayfarer.operators import point_runs as pr
 from wayfarer.operators.partitioning import spread
 from wayfarer.plans import enrichment, visits
 
@@ -100,3 +101,48 @@ def test_discs_decide_nothing_near_an_edge():
         areas.append(f"POLYGON (({', '.join([*ring, ring[0]])}))")
     found = [part for _, counts, at in index.covered_by(areas) for part in np.split(at, np.cumsum(counts)[:-1])]
     assert [f.tolist() for f in found] == [_every_pair(a, x, y) for a in areas]
+
+
+def test_runs_hold_the_points_of_areas_without_naming_each():
+    rng = np.random.default_rng(5)
+    x, y = np.append(rng.random((2, 50_000)) * 5 - 0.5, [[0, 2, 2], [0, 2, 2]], axis=1)
+    index = pi.PointIndex(pa.table({"x": x, "y": y, "kind": np.arange(len(x)) % 3}), "x", "y")
+    angles = np.linspace(0, 2 * np.pi, 25)[:-1]
+    ring = [f"{2 + 1.5 * np.cos(a):.6f} {2 + 1.5 * np.sin(a):.6f}" for a in angles]
+    areas = [*AREAS, f"POLYGON (({', '.join([*ring, ring[0]])}))"]
+    tree = index.tree()
+    owner, start, end = tree.runs(areas)
+    expected = [_every_pair(a, x, y) for a in areas]
+    for i, points in enumerate(expected):
+        places = [np.arange(a, b) for a, b in zip(start[owner == i], end[owner == i])]
+        assert sorted(tree.at[np.concatenate([np.zeros(0, np.int64), *places])].tolist()) == points
+    assert (owner == len(AREAS)).sum() < len(expected[-1]) / 5
+    area, code, n, kinds = pr.values_in_areas(tree, areas, "kind")
+    found = {(a, kinds[c].as_py()): m for a, c, m in zip(area.tolist(), code.tolist(), n.tolist())}
+    assert found == {(i, k): m for i, points in enumerate(expected) for k in range(3) if (m := sum(p % 3 == k for p in points))}
+
+
+def test_users_with_many_areas_count_once_in_each_month(spark):
+    # 40 made-up users with overlapping squares in two months, read in small batches
+    rng = np.random.default_rng(8)
+    x, y = rng.random((2, 500))
+    index = spark.sparkContext.broadcast(pi.PointIndex(pa.table({"x": x, "y": y}), "x", "y"))
+    rows, expected, n_areas, by_user = [], {}, {}, {}
+    for i in range(600):
+        month, user, (a, b) = f"2018-0{i % 2 + 1}", i % 41 or None, rng.random(2) * 0.8
+        area = f"POLYGON (({a} {b}, {a + 0.2} {b}, {a + 0.2} {b + 0.2}, {a} {b + 0.2}, {a} {b}))"
+        rows.append((month, user, area))
+        for p in _every_pair(area, x, y):
+            n_areas[month, p] = n_areas.get((month, p), 0) + 1
+            expected.setdefault((month, p), set()).update({user} - {None})
+            by_user.setdefault(user, set()).add(p)
+    areas = spark.createDataFrame(rows, "month string, ide long, area string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        visits_found = {(r.month, r["_at"]): (r.n_areas, r.n_users) for r in pr.visits_of_points(areas, "month", "ide", "area", index).collect()}
+        users = {r.ide: r.n_points for r in pr.points_of_users(areas, "ide", "area", index).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert visits_found == {key: (n_areas[key], len(seen)) for key, seen in expected.items()}
+    assert users == {user: len(points) for user, points in by_user.items()}

@@ -38,7 +38,7 @@ class PointIndex:
         self.cell, self.at = cell, placed[order]
         self.x, self.y = px[self.at], py[self.at]
         self.columns = np.unique(column)
-        self.coded = {}
+        self.coded, self._tree = {}, None
         self.cells = np.searchsorted(self.columns, column[order]) * 2**32 + row[order]
 
     def codes(self, column: str) -> tuple[np.ndarray, pa.Array]:
@@ -48,6 +48,14 @@ class PointIndex:
             self.coded[column] = found.indices.to_numpy(zero_copy_only=False).astype(np.int64), found.dictionary
         return self.coded[column]
 
+    def tree(self):
+        """The points as a :class:`~.point_runs.PointTree`, made once in each process."""
+        from .point_runs import PointTree
+
+        if self._tree is None:
+            self._tree = PointTree(self)
+        return self._tree
+
     def _near(self, boxes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each box (x0, y0, x1, y1) the stretches of sorted points that its cells hold: number of the box, start, length."""
         x0, y0, x1, y1 = np.floor(boxes / self.cell).T
@@ -66,25 +74,12 @@ class PointIndex:
         Yields successive areas together until they read more than ``most`` points: the
         number of the first area, how many points each has, and all their numbers, ascending for each area.
         """
-        shapes = [_decoded(area) for area in areas]
-        rings = [ring for _, rings in shapes for ring in rings]
-        owner = np.repeat(np.arange(len(areas)), [len(rings) for _, rings in shapes])
-        lengths = np.array([len(ring) for ring in rings], dtype=np.int64)
-        vertices = np.array([v for ring in rings for v in ring], dtype=np.float64).reshape(-1, 2)
-        ends = np.cumsum(lengths)
-        filled, first_ring = np.unique(owner, return_index=True)
+        shapes, filled, boxes, starts, ends, edge_owner, middle, free, far, whole = outlines(areas)
         if not len(filled):
             yield 0, np.zeros(len(areas), np.int64), np.zeros(0, np.int64)
             return
-        starts = (ends - lengths)[first_ring]
-        boxes = np.hstack([np.minimum.reduceat(vertices, starts), np.maximum.reduceat(vertices, starts)])
         box, start, length = self._near(boxes)
         read = np.cumsum(np.bincount(filled[box], length, len(areas)))
-        # an edge joins two successive vertices of a ring
-        edges = np.setdiff1d(np.arange(len(vertices) - 1), ends - 1)
-        edge_owner = np.repeat(owner, lengths)[edges]
-        middle = (boxes[:, :2] + boxes[:, 2:]) / 2
-        free, far, whole = _discs(vertices[edges], vertices[edges + 1], np.searchsorted(filled, edge_owner), middle)
         low = 0
         while low < len(areas):
             high = max(low + 1, int(np.searchsorted(read, (read[low - 1] if low else 0) + most, "right")))
@@ -98,7 +93,7 @@ class PointIndex:
             near = gap < free[of]
             hit, of, between = near & whole[of], filled[of], np.nonzero(~near & ~(gap > far[of]))[0]
             its = slice(*np.searchsorted(edge_owner, [low, high]))
-            hit[between] = _in_rings(vertices[edges[its]], vertices[edges[its] + 1], edge_owner[its], px[between], py[between], of[between])
+            hit[between] = _in_rings(starts[its], ends[its], edge_owner[its], px[between], py[between], of[between])
             for other in range(low, high):
                 kind, paths = shapes[other]
                 if paths and kind not in ("Polygon", "MultiPolygon"):
@@ -110,6 +105,29 @@ class PointIndex:
             low = high
 
 
+def outlines(areas: list[str | None]) -> tuple:
+    """What finding points needs of the ``areas`` (WKT).
+
+    Kind and paths of each; the numbers of those that have any, and their boxes; start,
+    end and area of each edge; and the middle of each box with its discs (see :func:`_discs`).
+    """
+    shapes = [_decoded(area) for area in areas]
+    rings = [ring for _, rings in shapes for ring in rings]
+    owner = np.repeat(np.arange(len(areas)), [len(rings) for _, rings in shapes])
+    lengths = np.array([len(ring) for ring in rings], dtype=np.int64)
+    vertices = np.array([v for ring in rings for v in ring], dtype=np.float64).reshape(-1, 2)
+    ends = np.cumsum(lengths)
+    filled, first_ring = np.unique(owner, return_index=True)
+    starts = (ends - lengths)[first_ring]
+    boxes = np.hstack([f.reduceat(vertices, starts) if len(starts) else vertices for f in (np.minimum, np.maximum)])
+    # an edge joins two successive vertices of a ring
+    edges = np.setdiff1d(np.arange(len(vertices) - 1), ends - 1)
+    edge_owner = np.repeat(owner, lengths)[edges]
+    middle = (boxes[:, :2] + boxes[:, 2:]) / 2
+    start, end = vertices[edges], vertices[edges + 1]
+    return shapes, filled, boxes, start, end, edge_owner, middle, *_discs(start, end, np.searchsorted(filled, edge_owner), middle)
+
+
 def _decoded(area: str | None) -> tuple[str | None, list]:
     """Kind and paths of a WKT text, no paths if it is null or malformed."""
     if area is None:
