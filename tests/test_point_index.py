@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from wayfarer.functions import codecs, topology
+from wayfarer.functions.geodesy import vincenty_inverse
 from wayfarer.operators import point_index as pi
 from wayfarer.operators import point_runs as pr
 from wayfarer.operators.partitioning import spread
@@ -146,3 +147,20 @@ def test_users_with_many_areas_count_once_in_each_month(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert visits_found == {key: (n_areas[key], len(seen)) for key, seen in expected.items()}
     assert users == {user: len(points) for user, points in by_user.items()}
+
+
+def test_few_points_can_be_the_nearest():
+    rng = np.random.default_rng(9)
+    x, y = rng.random((2, 20_000)) * [[0.1], [0.1]] + [[14], [47]]
+    index = pi.PointIndex(pa.table({"x": x, "y": y}), "x", "y")
+    spots = np.append(rng.random((2, 30)) * 0.1 + [[14], [47]], [[np.nan], [np.nan]], axis=1)
+    corners = [(14.02, 47.02), (14.08, 47.03), (14.07, 47.09), (14.02, 47.02)]
+    area = f"POLYGON (({', '.join(f'{a} {b}' for a, b in corners)}))"
+    inside = _every_pair(area, x, y)
+    totals, counts, at = index.tree().near([area] * 31, *spots)
+    assert totals.tolist() == [len(inside)] * 31
+    *some, every = np.split(at, np.cumsum(counts)[:-1])
+    assert every.tolist() == inside and counts[:-1].max() < len(inside) / 20
+    for (a, b), found in zip(spots.T, some):
+        metres = vincenty_inverse(np.full(len(inside), a), np.full(len(inside), b), x[inside], y[inside])
+        assert inside[metres.argmin()] in found

@@ -20,6 +20,8 @@ from .point_index import PointIndex, _in_rings, _ranges, outlines
 LEAF = 4  # points that are no longer halved
 AREAS_AT_ONCE = 1000
 MOST_SUMS = 2**26  # 256 MB
+MARGIN = 1.04  # squared distances on a sphere and on the earth's ellipsoid differ by less
+TINY = 1e-28  # and by rounding
 
 
 class PointTree:
@@ -39,7 +41,7 @@ class PointTree:
             order = order[np.lexsort((np.where((high[0] - low[0] > high[1] - low[1])[node], px, py), node))]
             depth += 1
         self.index, self.at, self.x, self.y = index, index.at[order], x[order], y[order]
-        self.sums = {}
+        self.sums, self.space = {}, None
         self.place = np.zeros(len(index.rows), np.int64)
         self.place[self.at] = np.arange(n)
 
@@ -57,16 +59,55 @@ class PointTree:
 
     def runs(self, areas: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The points in the ``areas`` (WKT) or on their boundaries as runs of places: number of the area, ascending, start, end."""
-        parts = [self._runs(areas[low : low + AREAS_AT_ONCE], low) for low in range(0, len(areas), AREAS_AT_ONCE)]
+        parts = [self._runs(areas[low : low + AREAS_AT_ONCE], low)[:3] for low in range(0, len(areas), AREAS_AT_ONCE)]
         return tuple(np.concatenate(part) for part in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 3
 
-    def _runs(self, areas: list[str | None], first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def near(self, areas: list[str | None], x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For positions with an area each: how many points the area has, and which of them can be the nearest one.
+
+        These are few. They are given by how many there are for each area and their
+        numbers, ascending for each area. Without a position they are all of the area's points.
+        """
+        if self.space is None:
+            self.space = _on_sphere(self.x, self.y)
+            self.boxes = [[f.reduceat(self.space, bounds[:-1]) for f in (np.minimum, np.maximum)] for bounds, _ in self.levels]
+        totals, counts, found = [], [], []
+        for first in range(0, len(areas), AREAS_AT_ONCE):
+            here = slice(first, first + AREAS_AT_ONCE)
+            owner, start, end, depth = self._runs(areas[here], 0)
+            spots, n = _on_sphere(x[here], y[here]), len(areas[here])
+            least = np.full(n, np.inf)
+            alone = depth < 0
+            of, group = np.zeros((2, 0), np.int64)
+            for level, ((bounds, _), (low, high)) in enumerate(zip(self.levels, self.boxes)):
+                new = depth == level
+                of = np.concatenate([np.repeat(of, 2), owner[new]])
+                group = np.concatenate([np.column_stack([2 * group, 2 * group + 1]).ravel(), np.searchsorted(bounds, start[new])])
+                before, after = low[group] - spots[of], spots[of] - high[group]
+                np.minimum.at(least, of, (np.minimum(before, after) ** 2).sum(1))
+                # not nearer than the box is, and a position that is unknown rules nothing out
+                left = ~((np.maximum(0, np.maximum(before, after)) ** 2).sum(1) > least[of] * MARGIN + TINY)
+                of, group = of[left], group[left]
+            lengths = bounds[group + 1] - bounds[group] if self.levels else group
+            place = np.concatenate([start[alone], _ranges(bounds[group], lengths) if self.levels else group])
+            of = np.concatenate([owner[alone], np.repeat(of, lengths)])
+            gaps = ((self.space[place] - spots[of]) ** 2).sum(1)
+            np.minimum.at(least, of, gaps)
+            left = ~(gaps > least[of] * MARGIN + TINY)
+            of, at = of[left], self.at[place[left]]
+            totals.append(np.bincount(owner, end - start, n).astype(np.int64))
+            counts.append(np.bincount(of, minlength=n))
+            found.append(at[np.lexsort((at, of))])
+        return tuple(np.concatenate([np.zeros(0, np.int64), *part]) for part in (totals, counts, found))
+
+    def _runs(self, areas: list[str | None], first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The runs, and on which level of the tree each is a group; -1 for a single point."""
         shapes, of, boxes, start, end, edge_of, middle, free, far, whole = outlines(areas)
-        found = [(np.zeros(0, np.int64),) * 3]
+        found = [(np.zeros(0, np.int64),) * 4]
         polygon = np.array([shapes[i][0] in ("Polygon", "MultiPolygon") for i in of], bool)
         for other in of[~polygon]:
             _, _, at = next(self.index.covered_by([areas[other]], len(self.at)))
-            found.append((np.full(len(at), other), self.place[at], self.place[at] + 1))
+            found.append((np.full(len(at), other), self.place[at], self.place[at] + 1, np.full(len(at), -1)))
         area = np.nonzero(polygon)[0] if self.levels else np.zeros(0, np.int64)
         node = np.zeros(len(area), np.int64)
         for depth, (bounds, groups) in enumerate(self.levels):
@@ -79,7 +120,7 @@ class PointTree:
             # no edge enters the free disc, so what it holds is inside or outside as a whole
             decided = farthest < free[area]
             inside = meets & decided & whole[area]
-            found.append((of[area[inside]], bounds[node[inside]], bounds[node[inside] + 1]))
+            found.append((of[area[inside]], bounds[node[inside]], bounds[node[inside] + 1], np.full(inside.sum(), depth)))
             area, node = area[meets & ~decided], node[meets & ~decided]
         if len(area):
             lengths = bounds[node + 1] - bounds[node]
@@ -89,10 +130,16 @@ class PointTree:
             hit = (gap < free[owner]) & whole[owner]
             between = np.nonzero((gap >= free[owner]) & ~(gap > far[owner]))[0]
             hit[between] = _in_rings(start, end, edge_of, px[between], py[between], of[owner[between]])
-            found.append((of[owner[hit]], place[hit], place[hit] + 1))
-        owner, low, high = (np.concatenate(part) for part in zip(*found))
+            found.append((of[owner[hit]], place[hit], place[hit] + 1, np.full(hit.sum(), -1)))
+        owner, low, high, level = (np.concatenate(part) for part in zip(*found))
         order = np.argsort(owner, kind="stable")
-        return owner[order] + first, low[order], high[order]
+        return owner[order] + first, low[order], high[order], level[order]
+
+
+def _on_sphere(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Positions in degrees as points on a sphere of radius 1."""
+    x, y = np.radians(x), np.radians(y)
+    return np.column_stack([np.cos(y) * np.cos(x), np.cos(y) * np.sin(x), np.sin(y)])
 
 
 def united(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
