@@ -9,6 +9,7 @@ from wayfarer.functions import codecs, topology
 from wayfarer.functions.geodesy import vincenty_inverse
 from wayfarer.operators import point_index as pi
 from wayfarer.operators import point_runs as pr
+from wayfarer.operators import reshape
 from wayfarer.operators.partitioning import spread
 from wayfarer.plans import enrichment, visits
 
@@ -70,6 +71,15 @@ def test_no_poi_attributes_are_shuffled_back_to_trajectories(spark):
     assert "MapGroupsInArrow" in above and "Exchange" not in above and "Join" not in above
 
 
+def test_flattened_trajectories_leave_from_where_they_were_enriched(spark):
+    events, pois = _events_and_pois(spark)
+    nested = events.groupBy("ide", "periods").agg(F.collect_list(F.struct("event_time", "x_long", "y_lat", "area")).alias("events"))
+    flat = reshape.flatten_schema(enrichment.enrich_trajectories_merged(nested.repartition(3), pois))
+    above = flat._jdf.queryExecution().executedPlan().toString().split("collect_list", 1)[0]
+    assert "MapGroupsInArrow" in above and "Exchange" not in above and "Join" not in above
+    assert flat.count() == 4
+
+
 def test_users_count_once_for_each_poi(spark):
     events, pois = _events_and_pois(spark)
     assert sorted(map(tuple, visits.approx_poi_visitors(events, pois).collect())) == [(3, 4, 2), (7, 4, 2)]
