@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.geocentric import cells_around, in_space, metres_apart, space_cell
+from ..operators import spatial_join as sj
+from ..operators.area_index import broadcast_areas, with_first_area
 from ..operators.components import connected_components
 from ..sources.sinks import cut_lineage
 
@@ -132,12 +134,14 @@ def district_trips(normalised: DataFrame, districts: DataFrame) -> DataFrame:
     ``zone_id`` and ``geom``. Events in no district are skipped; of several the
     smallest ``zone_id`` counts.
     """
-    from ..operators import spatial_join as sj
-
     day = ["ide", "periods"]
     events = normalised.select(*day, F.posexplode("events").alias("pos", "e")).select(*day, "pos", "e.event_time", "e.x_long", "e.y_lat")
-    inside = sj.join_points(districts.select("zone_id", "geom"), "geom", events, "x_long", "y_lat", "covers", broadcast_points=False, levels=sj.LEVELS)
-    located = inside.groupBy(*day, "pos").agg(F.min("zone_id").alias("to_zone"), F.first("event_time").alias("arrived"))
+    stored, index = broadcast_areas(districts.select("zone_id", "geom"), "geom", "zone_id")
+    if index is not None:
+        located = with_first_area(events, "x_long", "y_lat", index).withColumnsRenamed({"zone_id": "to_zone", "event_time": "arrived"})
+    else:
+        inside = sj.join_points(stored, "geom", events, "x_long", "y_lat", "covers", broadcast_points=False, levels=sj.LEVELS)
+        located = inside.groupBy(*day, "pos").agg(F.min("zone_id").alias("to_zone"), F.first("event_time").alias("arrived"))
     in_order = Window.partitionBy(*day).orderBy("pos")
     steps = located.withColumn("from_zone", F.lag("to_zone").over(in_order)).withColumn("left_at", F.lag("arrived").over(in_order))
     minutes = (F.unix_micros("arrived") - F.unix_micros("left_at")) / 60e6
