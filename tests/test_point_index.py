@@ -11,7 +11,7 @@ from wayfarer.operators import point_index as pi
 from wayfarer.operators import point_runs as pr
 from wayfarer.operators import reshape
 from wayfarer.operators.partitioning import spread
-from wayfarer.plans import enrichment, visits
+from wayfarer.plans import enrichment, osm, visits
 
 # areas made up for the test: a hole, a notch, two parts, a line, a point, broken and empty texts
 AREAS = [
@@ -174,3 +174,24 @@ def test_few_points_can_be_the_nearest():
     for (a, b), found in zip(spots.T, some):
         metres = vincenty_inverse(np.full(len(inside), a), np.full(len(inside), b), x[inside], y[inside])
         assert inside[metres.argmin()] in found
+
+
+def test_distance_quantiles_from_shares_of_the_pairs(spark, monkeypatch):
+    """Ranks within a hundredth, though only some of the distances leave a task."""
+    monkeypatch.setattr(visits, "DISTANCE_SHARES", 200)
+    rng = np.random.default_rng(4)
+    pois = [(i, *map(float, rng.normal((10, 47), 0.01)), rng.choice(["cafe", "bar"]) if i % 5 else None) for i in range(800)]
+    square = "POLYGON ((9.99 46.99, 10.01 46.99, 10.01 47.01, 9.99 47.01, 9.99 46.99))"
+    events = [(*map(float, rng.normal((10, 47), 0.005)), square) for _ in range(60)] + [(None, None, square)]
+    columns = ", ".join(f"{c} string" for c in osm.POI_ATTRIBUTES if c != "amenity")
+    rows = [(i, x, y, str(a) if a else None, *[None] * (len(osm.POI_ATTRIBUTES) - 1)) for i, x, y, a in pois]
+    table = spark.createDataFrame(rows, "id long, x_long_wgs84 double, y_lat_wgs84 double, amenity string, " + columns)
+    found = visits.approx_distance_quantiles(spark.createDataFrame(events, "x_long double, y_lat double, area string"), table).collect()
+    near = [p for p in pois if 9.99 <= p[1] <= 10.01 and 46.99 <= p[2] <= 47.01]
+    assert {r.amenity for r in found} == {"cafe", "bar", None}
+    for r in found:
+        its = np.array([p[1:3] for p in near if p[3] == r.amenity])
+        d = np.concatenate([vincenty_inverse(np.full(len(its), x), np.full(len(its), y), *its.T) for x, y, _ in events[:-1]])
+        assert r.n == len(d) + len(its)
+        for q, value in ((0.5, r.p50), (0.9, r.p90)):
+            assert np.abs(d - value).min() < 1e-9 and abs((d <= value).mean() - q) < 0.01

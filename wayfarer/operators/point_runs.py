@@ -227,6 +227,38 @@ def points_of_users(areas: DataFrame, user: str, wkt: str, index) -> DataFrame:
     return rows.mapInArrow(run, f"`{user}` long, n_points long")
 
 
+def distances_by(tree: PointTree, areas: list[str | None], x: np.ndarray, y: np.ndarray, column: str, steps: int) -> Iterator[tuple]:
+    """How far positions are from the points in their areas, summed up for each value of ``column``.
+
+    Yields for successive areas together the codes of the values, how many points have
+    each, and distances that stand for its points: how many for each value, position, point, and for
+    how many points each stands. These are the ``steps`` or fewer that halve equal shares of the points in
+    order of distance, so ranks are off by half a share at most. Unknown positions have no distances.
+    """
+    codes = tree.index.codes(column)[0][tree.at]
+    if tree.space is None:
+        tree.near([], x[:0], y[:0])
+    for first in range(0, len(areas), AREAS_AT_ONCE):
+        here = slice(first, first + AREAS_AT_ONCE)
+        owner, start, end = tree.runs(areas[here])
+        place, of = _ranges(start, end - start), np.repeat(owner, end - start)
+        spots, code = _on_sphere(x[here], y[here]), codes[place]
+        seen, total = np.unique(code, return_counts=True)
+        gaps = np.zeros(len(place))
+        for axis in range(3):
+            gaps += (tree.space[place, axis] - spots[of, axis]) ** 2
+        known = np.nonzero(~np.isnan(gaps))[0]
+        # squared distances on the sphere are 4 at most
+        order = known[np.argsort(code[known] * 5 + np.sqrt(gaps[known]))]
+        size = np.bincount(code[order], minlength=seen[-1] + 1 if len(seen) else 0)[seen]
+        share = np.maximum(-(-size // steps), 1)
+        n = -(-size // share)
+        low = _ranges(np.zeros(len(n), np.int64), n) * np.repeat(share, n)
+        weight = np.minimum(np.repeat(share, n), np.repeat(size, n) - low)
+        chosen = order[np.repeat(np.cumsum(size) - size, n) + low + (weight - 1) // 2]
+        yield seen, total, n, of[chosen] + first, tree.at[place[chosen]], weight
+
+
 def values_in_areas(tree: PointTree, areas: list[str | None], column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Which values of ``column`` the points in each area have: number of the area, value's code, its points, and the values by code."""
     codes, values = tree.index.codes(column)
