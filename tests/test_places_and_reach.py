@@ -8,6 +8,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from wayfarer.functions import geocentric
 from wayfarer.functions import geometry as geo
 from wayfarer.functions.geodesy import vincenty_inverse
 from wayfarer.operators import trajectories as traj
@@ -70,6 +73,13 @@ def test_encounters(spark):
         assert abs(r.closest_m - min(d for _, d in met)) < 1e-5
 
 
+def test_events_are_copied_to_few_cells(spark):
+    rng = random.Random(9)
+    df = spark.createDataFrame([(rng.uniform(-180, 180), rng.uniform(-90, 90)) for _ in range(500)], "x double, y double")
+    copies = df.select(F.size(geocentric.cells_in_reach(geocentric.in_space("x", "y"), 1000.0, 2000.0)).alias("n"))
+    assert copies.agg(F.max("n")).first()[0] <= 8
+
+
 def test_density_grid(spark):
     rng = random.Random(6)
     events = [(rng.randrange(30), rng.gauss(0, 0.4) ** 3 * 20, rng.gauss(47, 0.2)) for _ in range(600)]

@@ -30,6 +30,14 @@ def space_cell(p: Column, width: float) -> Column:
     return F.struct(*[F.floor(p[axis] / width).cast("int").alias(axis) for axis in "xyz"])
 
 
+def cells_in_reach(p: Column, metres: float, width: float) -> Column:
+    """The cubes of ``width`` metres that a point within ``metres`` of ``p`` can lie in: eight at most if they are twice as wide."""
+    reach = metres + 0.001  # more than rounding takes
+    x, y, z = (F.sequence(*[F.floor((p[axis] + d) / width).cast("int") for d in (-reach, reach)]) for axis in "xyz")
+    cube = lambda cx, cy, cz: F.struct(cx.alias("x"), cy.alias("y"), cz.alias("z"))
+    return F.flatten(F.transform(x, lambda cx: F.flatten(F.transform(y, lambda cy: F.transform(z, lambda cz: cube(cx, cy, cz))))))
+
+
 def cells_around(cell: Column, later_only: bool = False) -> Column:
     """A cube and its 26 neighbours; ``later_only`` leaves one of every two neighbours that face each other."""
     steps = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1) if not later_only or (dx, dy, dz) >= (0, 0, 0)]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.geocentric import cells_around, in_space, metres_apart, space_cell
+from ..functions.geocentric import cells_around, cells_in_reach, in_space, metres_apart, space_cell
 from ..operators import spatial_join as sj
 from ..operators.area_index import broadcast_areas, with_first_area
 from ..operators.components import connected_components
@@ -78,8 +78,9 @@ def user_encounters(events: DataFrame, metres: float = 1000.0, minutes: int = 60
     seen = events.select("ide", "event_time", "x_long", "y_lat").where("y_lat between -90 and 90").distinct()
     micros = F.unix_micros("event_time")
     width = minutes * 60_000_000
-    placed = seen.select("ide", micros.alias("t"), in_space("x_long", "y_lat").alias("at")).withColumn("cell", space_cell(F.col("at"), metres)).withColumn("slot", F.floor(F.col("t") / width))
-    one = placed.select(F.struct("ide", "t", "at").alias("a"), F.explode(cells_around(F.col("cell"))).alias("cell"), "slot").withColumn("slot", F.explode(F.array(F.col("slot"), F.col("slot") + 1)))
+    placed = seen.select("ide", micros.alias("t"), in_space("x_long", "y_lat").alias("at")).withColumn("cell", space_cell(F.col("at"), 2 * metres)).withColumn("slot", F.floor(F.col("t") / width))
+    # wide cells, as an event is copied to each one in its reach
+    one = placed.select(F.struct("ide", "t", "at").alias("a"), F.explode(cells_in_reach(F.col("at"), metres, 2 * metres)).alias("cell"), "slot").withColumn("slot", F.explode(F.array(F.col("slot"), F.col("slot") + 1)))
     two = placed.select(F.struct("ide", "t", "at").alias("b"), "cell", "slot")
     apart = metres_apart(F.col("a.at"), F.col("b.at"))
     # each pair is found from its earlier event, pairs at the same time from the smaller user
