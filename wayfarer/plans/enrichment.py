@@ -53,7 +53,9 @@ def prefixed_pois(pois: DataFrame) -> DataFrame:
 def poi_index(pois: DataFrame, max_pois: int = LOCAL_MAX_POIS):
     """Broadcast index of the POIs, numbered in the order of their ids; None when a count shows more than ``max_pois``."""
     x, y = "osm_x_long_wgs84", "osm_y_lat_wgs84"
-    placed = prefixed_pois(pois).select("osm_id", F.col(x).cast("double"), F.col(y).cast("double"), *osm.POI_ATTRIBUTES)
+    # POIs that are only counted may come without attributes
+    attributes = [c for c in osm.POI_ATTRIBUTES if c in pois.columns]
+    placed = prefixed_pois(pois).select("osm_id", F.col(x).cast("double"), F.col(y).cast("double"), *attributes)
     return pi.broadcast_index(placed, x, y, "osm_id", max_pois)
 
 
